@@ -58,6 +58,13 @@ def store_for(spark: SparkSession, data_dir: str) -> str:
     return f"{store_root(spark)}/{base}-{digest}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext.checkpoint`` at ``spark.checkpoint.dir`` when it is not set yet."""
     sc = spark.sparkContext
