@@ -78,16 +78,16 @@ def rounded_prediction(coefficients: Column, intercept: Column, features: Column
     return F.rint(predict_column(coefficients, intercept, features) * F.lit(100.0)) / F.lit(100.0)
 
 
-def score_requests_fixed_params(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rounded mid-price prediction of each valid request with the fixed-penalty models."""
-    validated = validate_requests(
-        tables.prediction_requests(spark, data_dir), modelled_symbols(spark, data_dir)
-    )
-    looked = _feature_lookup(validated, modelled_features(spark, data_dir))
-    models = elastic_net_fixed_params(spark, data_dir).select(
-        "symbol", F.col("intercept").alias("_b0"), F.col("coefficients").alias("_b")
-    )
-    j = looked.join(models, "symbol", "left")
+def score_with_models(validated: DataFrame, features: DataFrame, models: DataFrame) -> DataFrame:
+    """(request_id, status, value) of validated requests, given feature rows and models.
+
+    ``models`` has one row per symbol with ``intercept`` and ``coefficients``.  A
+    valid request becomes no_features without a complete feature row, no_model
+    without a model, else ok with its rounded prediction.
+    """
+    looked = _feature_lookup(validated, features)
+    m = models.select("symbol", F.col("intercept").alias("_b0"), F.col("coefficients").alias("_b"))
+    j = looked.join(m, "symbol", "left")
     status = (
         F.when(F.col("status") != "valid", F.col("status"))
         .when(~F.col("complete"), "no_features")
@@ -101,6 +101,16 @@ def score_requests_fixed_params(spark: SparkSession, data_dir: str) -> DataFrame
     return out.select("request_id", "status", value.alias("value"))
 
 
+def score_requests_fixed_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounded mid-price prediction of each valid request with the fixed-penalty models."""
+    validated = validate_requests(
+        tables.prediction_requests(spark, data_dir), modelled_symbols(spark, data_dir)
+    )
+    return score_with_models(
+        validated, modelled_features(spark, data_dir), elastic_net_fixed_params(spark, data_dir)
+    )
+
+
 def predict_mid_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status, stored features and the tuned model's rounded prediction for each request."""
     validated = validate_requests(
