@@ -5,6 +5,11 @@ production_year, then the highest warehouse code, then the highest source_file,
 then the highest source_row; at each step a null ranks above every value.  It is
 picked with a grouped ``max`` over a null-aware struct key, which Spark combines
 map-side before the shuffle, so a hot symbol never lands whole in one task.
+
+Lines that tie on all four keys (a file loaded twice, its cells formatted
+differently or left blank) are told apart by their values in silver column
+order: a value beats null and a larger value beats a smaller one, so the more
+complete copy wins and the choice never depends on arrival or partitioning.
 """
 
 from __future__ import annotations
@@ -129,7 +134,22 @@ def typed_lines(lines: DataFrame, warehouses: DataFrame) -> DataFrame:
     return usable_lines(parse_lines(lines, warehouses)).select(*TYPED_COLUMNS)
 
 
-def winner_rank(df: DataFrame | None = None) -> Column:
+#: Value columns that break ties between lines sharing all four rank keys.
+TIE_BREAK_COLUMNS = [
+    "warehouse_name",
+    "opening_price",
+    "closing_price",
+    "high",
+    "low",
+    "change",
+    "percentage_change",
+    "volume_ton",
+    "spread",
+    "mid_price",
+]
+
+
+def winner_rank() -> Column:
     """Rank of a line within its key: higher wins, null beats any value at each step."""
     return null_first_key(
         F.col("production_year"),
@@ -139,12 +159,23 @@ def winner_rank(df: DataFrame | None = None) -> Column:
     )
 
 
+def tie_break(lines: DataFrame) -> Column:
+    """Values deciding between lines equal on the rank keys: non-null and larger win."""
+    return F.struct(*[F.col(c) for c in TIE_BREAK_COLUMNS if c in lines.columns])
+
+
 def pick_winners(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per (symbol, trade_date): the winning line, with ``columns`` kept."""
     columns = columns or SILVER_COLUMNS
     payload = [c for c in columns if c not in SILVER_KEY]
     best = lines.groupBy(*SILVER_KEY).agg(
-        F.max(F.struct(winner_rank().alias("rank"), F.struct(*payload).alias("row"))).alias("w")
+        F.max(
+            F.struct(
+                winner_rank().alias("rank"),
+                tie_break(lines).alias("tie"),
+                F.struct(*payload).alias("row"),
+            )
+        ).alias("w")
     )
     return best.select(*SILVER_KEY, *[F.col(f"w.row.{c}").alias(c) for c in payload]).select(
         *columns

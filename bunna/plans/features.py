@@ -22,6 +22,7 @@ from bunna.operators.timeseries import (
     spine_input,
     with_ewm_states,
 )
+from bunna.plans.cleaning import SILVER_CTE_SQL
 from bunna.plans.common import silver
 from bunna.session import store_for
 from bunna.sources import tables
@@ -226,3 +227,76 @@ def naive_last_price_error(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("lag_distance").alias("mean_lag_distance"),
     )
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named like the input tables)
+# ---------------------------------------------------------------------------
+
+#: Adds ``spine``: every calendar day of each silver symbol, with that day's values.
+SPINE_CTE_SQL = SILVER_CTE_SQL + """
+, bounds AS (SELECT symbol, min(trade_date) AS lo, max(trade_date) AS hi FROM silver GROUP BY symbol)
+, days AS (
+  SELECT b.symbol, CAST(d AS DATE) AS trade_date
+  FROM bounds b, LATERAL unnest(generate_series(b.lo, b.hi, INTERVAL 1 DAY)) AS g(d))
+, spine AS (
+  SELECT d.symbol, d.trade_date, s.symbol IS NOT NULL AS traded, s.mid_price, s.spread, s.volume_ton
+  FROM days d LEFT JOIN silver s ON d.symbol = s.symbol AND d.trade_date = s.trade_date)
+"""
+
+DAILY_SPINE_SQL = SPINE_CTE_SQL + "SELECT * FROM spine\n"
+
+_ROLLING = "OVER (PARTITION BY symbol ORDER BY trade_date RANGE BETWEEN INTERVAL 30 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)"
+
+ROLLING_PRICE_30D_SQL = SPINE_CTE_SQL + f"""
+SELECT symbol, trade_date, avg(mid_price) {_ROLLING} AS mid_price_ma_30,
+       COALESCE(stddev_samp(mid_price) {_ROLLING}, 0.0) AS mid_price_std_30,
+       count(mid_price) {_ROLLING} AS mid_price_count_30
+FROM spine
+"""
+
+ROLLING_SPREAD_30D_SQL = SPINE_CTE_SQL + f"""
+SELECT symbol, trade_date, avg(spread) {_ROLLING} AS spread_mean FROM spine
+"""
+
+ROLLING_VOLUME_30D_SQL = SPINE_CTE_SQL + f"""
+SELECT symbol, trade_date, avg(volume_ton) {_ROLLING} AS volume_ton_mean,
+       COALESCE(sum(volume_ton) {_ROLLING}, 0.0) AS volume_ton_sum
+FROM spine
+"""
+
+LAST_TRADE_ASOF_SQL = SPINE_CTE_SQL + """
+, traded_days AS (SELECT symbol, trade_date AS d1, mid_price AS p1 FROM silver)
+, asof_rows AS (
+  SELECT s.symbol, s.trade_date, t.p1 AS lag_price_nofill,
+         CAST(s.trade_date - t.d1 AS INTEGER) AS lag_distance_nofill
+  FROM spine s ASOF LEFT JOIN traded_days t ON s.symbol = t.symbol AND s.trade_date > t.d1)
+SELECT symbol, trade_date,
+       first(lag_price_nofill IGNORE NULLS) OVER w AS lag_price,
+       first(lag_distance_nofill IGNORE NULLS) OVER w AS lag_distance,
+       lag_price_nofill, lag_distance_nofill
+FROM asof_rows
+WINDOW w AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+"""
+
+SECOND_LAST_TRADE_ASOF_SQL = SPINE_CTE_SQL + """
+, traded_days AS (
+  SELECT symbol, trade_date AS d1,
+         lag(trade_date) OVER (PARTITION BY symbol ORDER BY trade_date) AS d2,
+         lag(mid_price) OVER (PARTITION BY symbol ORDER BY trade_date) AS p2
+  FROM silver)
+SELECT s.symbol, s.trade_date, t.p2 AS lag_price_twice,
+       CAST(s.trade_date - t.d2 AS INTEGER) AS second_last_price_distance
+FROM spine s ASOF LEFT JOIN traded_days t ON s.symbol = t.symbol AND s.trade_date > t.d1
+"""
+
+CALENDAR_ENCODINGS_SQL = SPINE_CTE_SQL + """
+SELECT symbol, trade_date,
+       sin(2 * pi() * (isodow(trade_date) - 1) / 6.0) + 0.0 AS weekday_sin,
+       cos(2 * pi() * (isodow(trade_date) - 1) / 6.0) + 0.0 AS weekday_cos,
+       sin(2 * pi() * month(trade_date) / 11.0) + 0.0 AS month_sin,
+       cos(2 * pi() * month(trade_date) / 11.0) + 0.0 AS month_cos,
+       sin(2 * pi() * day(trade_date) / 31.0) + 0.0 AS day_of_month_sin,
+       cos(2 * pi() * day(trade_date) / 31.0) + 0.0 AS day_of_month_cos
+FROM spine
+"""

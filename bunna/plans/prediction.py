@@ -168,3 +168,28 @@ def prediction_payload_json(spark: SparkSession, data_dir: str) -> DataFrame:
     ok = looked.filter((F.col("status") == "valid") & F.col("complete")).join(models, "symbol")
     value = rounded_prediction(F.col("_b"), F.col("_b0"), F.col("feature_values"))
     return ok.select("request_id", payload_json(value, F.col("feature_values")).alias("payload"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named like the input tables)
+# ---------------------------------------------------------------------------
+
+REQUEST_VALIDATION_SQL = r"""
+WITH supported AS (SELECT DISTINCT symbol FROM instruments WHERE modelled),
+parsed AS (
+  SELECT r.request_id, r.symbol, s.symbol IS NOT NULL AS known,
+         CASE WHEN regexp_full_match(r.target_date, '\d{4}-\d{1,2}-\d{1,2}')
+              THEN TRY(make_date(CAST(split_part(r.target_date, '-', 1) AS BIGINT),
+                                 CAST(split_part(r.target_date, '-', 2) AS BIGINT),
+                                 CAST(split_part(r.target_date, '-', 3) AS BIGINT))) END AS day
+  FROM prediction_requests r LEFT JOIN supported s ON r.symbol = s.symbol),
+checked AS (
+  SELECT request_id, day,
+         CASE WHEN NOT known THEN 'unknown_symbol'
+              WHEN day IS NULL THEN 'bad_date'
+              WHEN day < DATE '2018-04-01' OR day > DATE '2018-04-30' THEN 'out_of_range'
+              ELSE 'valid' END AS status
+  FROM parsed)
+SELECT request_id, status, CASE WHEN status IN ('out_of_range', 'valid') THEN day END AS target_day
+FROM checked
+"""

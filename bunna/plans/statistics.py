@@ -16,6 +16,7 @@ from bunna.functions.calendar import day_name
 from bunna.operators.aggregates import (
     GOLD_KEYS,
     GOLD_MEASURES,
+    GOLD_SETS,
     aggregate_measures,
     exact_percentiles,
     gold_by_sets,
@@ -23,6 +24,7 @@ from bunna.operators.aggregates import (
     x_volume_sum,
     zero_sum,
 )
+from bunna.plans.cleaning import SILVER_CTE_SQL
 from bunna.plans.common import silver
 from bunna.session import store_for
 from bunna.sources import tables
@@ -312,3 +314,160 @@ def build_gold(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     )
     g = spark.read.parquet(out_dir)
     return g.select("dimension_set", *GOLD_KEYS, *[m[0] for m in GOLD_MEASURES])
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named like the input tables)
+# ---------------------------------------------------------------------------
+
+_WEIGHTED_CLOSE_SQL = """
+SELECT symbol, CAST(year(trade_date) AS INTEGER) AS year, count(*) AS n_days,
+       COALESCE(sum(volume_ton), 0.0) AS volume_ton_sum,
+       COALESCE(sum(closing_price * volume_ton), 0.0) AS closing_price_x_volume_sum,
+       CASE WHEN COALESCE(sum(volume_ton), 0.0) <> 0
+            THEN COALESCE(sum(closing_price * volume_ton), 0.0) / sum(volume_ton) END
+         AS weighted_mean_closing_price
+FROM silver GROUP BY symbol, year(trade_date)
+"""
+
+WEIGHTED_CLOSE_BY_SYMBOL_YEAR_SQL = SILVER_CTE_SQL + _WEIGHTED_CLOSE_SQL
+
+SYMBOL_PRICE_SUMMARY_SQL = SILVER_CTE_SQL + """
+SELECT symbol, count(opening_price) AS opening_price_count,
+       min(closing_price) AS closing_price_min, max(closing_price) AS closing_price_max,
+       stddev_samp(closing_price) AS closing_price_std, avg(change) AS change_mean,
+       stddev_samp(change) AS change_std, avg(volume_ton) AS volume_ton_mean,
+       COALESCE(sum(volume_ton), 0.0) AS volume_ton_sum, max(spread) AS spread_max
+FROM silver GROUP BY symbol
+"""
+
+CLOSING_PRICE_PERCENTILES_BY_MONTH_SQL = SILVER_CTE_SQL + """
+SELECT CAST(month(trade_date) AS INTEGER) AS month, count(*) AS n_rows,
+       quantile_cont(closing_price, 0.25) AS closing_price_percentile_25,
+       quantile_cont(closing_price, 0.5) AS closing_price_percentile_50,
+       max(closing_price) AS closing_price_percentile_100,
+       quantile_cont(volume_ton, 0.25) AS volume_ton_percentile_25,
+       quantile_cont(volume_ton, 0.5) AS volume_ton_percentile_50,
+       max(volume_ton) AS volume_ton_percentile_100
+FROM silver GROUP BY month(trade_date)
+"""
+
+VOLUME_BY_WAREHOUSE_YEAR_SQL = SILVER_CTE_SQL + """
+SELECT warehouse_name, CAST(year(trade_date) AS INTEGER) AS year, count(*) AS n_rows,
+       COALESCE(sum(volume_ton), 0.0) AS volume_ton_sum, avg(volume_ton) AS volume_ton_mean,
+       CASE WHEN COALESCE(sum(volume_ton), 0.0) <> 0
+            THEN COALESCE(sum(closing_price * volume_ton), 0.0) / sum(volume_ton) END
+         AS weighted_mean_closing_price,
+       CASE WHEN COALESCE(sum(volume_ton), 0.0) <> 0
+            THEN COALESCE(sum(spread * volume_ton), 0.0) / sum(volume_ton) END AS weighted_mean_spread
+FROM silver WHERE warehouse_name IS NOT NULL
+GROUP BY warehouse_name, year(trade_date)
+"""
+
+GOLD_BY_VOLUME_BAND_SQL = SILVER_CTE_SQL + """
+SELECT b.band, count(*) AS n_rows, min(s.closing_price) AS closing_price_min,
+       max(s.closing_price) AS closing_price_max, stddev_samp(s.closing_price) AS closing_price_std,
+       quantile_cont(s.closing_price, 0.5) AS closing_price_percentile_50,
+       COALESCE(sum(s.volume_ton), 0.0) AS volume_ton_sum,
+       CASE WHEN COALESCE(sum(s.volume_ton), 0.0) <> 0
+            THEN COALESCE(sum(s.closing_price * s.volume_ton), 0.0) / sum(s.volume_ton) END
+         AS weighted_mean_closing_price
+FROM silver s JOIN volume_bands b
+  ON s.volume_ton >= b.lower_ton AND (b.upper_ton IS NULL OR s.volume_ton < b.upper_ton)
+GROUP BY b.band
+"""
+
+DAY_OF_WEEK_PROFILE_SQL = SILVER_CTE_SQL + """
+SELECT dayname(trade_date) AS day_of_week, count(*) AS n_rows, avg(change) AS change_mean,
+       avg(volume_ton) AS volume_ton_mean, quantile_cont(volume_ton, 0.5) AS volume_ton_percentile_50,
+       CASE WHEN COALESCE(sum(volume_ton), 0.0) <> 0
+            THEN COALESCE(sum(change * volume_ton), 0.0) / sum(volume_ton) END AS weighted_mean_change
+FROM silver GROUP BY dayname(trade_date)
+"""
+
+TOP_SYMBOLS_BY_VOLUME_PER_YEAR_SQL = SILVER_CTE_SQL + """
+, per AS (""" + _WEIGHTED_CLOSE_SQL + """)
+SELECT year, rank, symbol, volume_ton_sum, weighted_mean_closing_price FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY year ORDER BY volume_ton_sum DESC, symbol ASC) AS INTEGER) AS rank
+  FROM per) WHERE rank <= 10
+"""
+
+WAREHOUSE_VOLUME_SHARE_BY_YEAR_SQL = SILVER_CTE_SQL + """
+, per AS (
+  SELECT CAST(year(trade_date) AS INTEGER) AS year, warehouse_name, sum(volume_ton) AS volume_ton_sum
+  FROM silver WHERE warehouse_name IS NOT NULL AND volume_ton IS NOT NULL
+  GROUP BY year(trade_date), warehouse_name)
+SELECT year, warehouse_name, volume_ton_sum,
+       CASE WHEN sum(volume_ton_sum) OVER (PARTITION BY year) <> 0
+            THEN volume_ton_sum / sum(volume_ton_sum) OVER (PARTITION BY year) END AS share
+FROM per
+"""
+
+DAILY_MARKET_SUMMARY_SQL = SILVER_CTE_SQL + """
+SELECT trade_date, count(*) AS n_symbols, COALESCE(sum(volume_ton), 0.0) AS volume_ton_sum,
+       count(*) FILTER (WHERE change > 0) AS advancing,
+       count(*) FILTER (WHERE change < 0) AS declining,
+       count(*) FILTER (WHERE change = 0) AS unchanged,
+       avg(percentage_change) AS mean_percentage_change
+FROM silver GROUP BY trade_date
+"""
+
+SYMBOL_YEAR_VWAP_TREND_SQL = SILVER_CTE_SQL + """
+, per AS (""" + _WEIGHTED_CLOSE_SQL + """)
+SELECT a.symbol, a.year, a.weighted_mean_closing_price AS vwap,
+       b.weighted_mean_closing_price AS prev_vwap,
+       CASE WHEN b.weighted_mean_closing_price <> 0
+            THEN a.weighted_mean_closing_price / b.weighted_mean_closing_price - 1 END AS yoy_change
+FROM per a LEFT JOIN per b ON a.symbol = b.symbol AND b.year = a.year - 1
+"""
+
+
+def _gold_set_sql(keys: list[str]) -> str:
+    exprs = {
+        "day": "CAST(day(trade_date) AS INTEGER)",
+        "month": "CAST(month(trade_date) AS INTEGER)",
+        "year": "CAST(year(trade_date) AS INTEGER)",
+        "day_of_week": "dayname(trade_date)",
+        "symbol": "symbol",
+        "warehouse_name": "warehouse_name",
+        "production_year": "production_year",
+    }
+    types = {"day_of_week": "VARCHAR", "symbol": "VARCHAR", "warehouse_name": "VARCHAR"}
+    cols = [
+        f"{exprs[k]} AS {k}" if k in keys else f"CAST(NULL AS {types.get(k, 'INTEGER')}) AS {k}"
+        for k in GOLD_KEYS
+    ]
+    stats = []
+    for name, kind, src in GOLD_MEASURES:
+        if kind == "count":
+            stats.append(f"count({src}) AS {name}")
+        elif kind in ("min", "max"):
+            stats.append(f"{kind}({src}) AS {name}")
+        elif kind == "std":
+            stats.append(f"stddev_samp({src}) AS {name}")
+        elif kind == "mean":
+            stats.append(f"avg({src}) AS {name}")
+        elif kind == "sum":
+            stats.append(f"COALESCE(sum({src}), 0.0) AS {name}")
+        elif kind == "xvol":
+            stats.append(f"COALESCE(sum({src} * volume_ton), 0.0) AS {name}")
+        elif kind == "wmean":
+            stats.append(
+                f"CASE WHEN COALESCE(sum(volume_ton), 0.0) <> 0 "
+                f"THEN COALESCE(sum({src} * volume_ton), 0.0) / sum(volume_ton) END AS {name}"
+            )
+        elif kind == "p100":
+            stats.append(f"max({src}) AS {name}")
+        else:
+            p = {"p25": 0.25, "p50": 0.5}[kind]
+            stats.append(f"quantile_cont({src}, {p}) AS {name}")
+    where = " AND ".join(f"{exprs[k]} IS NOT NULL" for k in keys)
+    group = ", ".join(exprs[k] for k in keys)
+    label = "_".join(keys)
+    return (
+        f"SELECT '{label}' AS dimension_set, {', '.join(cols)}, {', '.join(stats)} "
+        f"FROM silver WHERE {where} GROUP BY {group}"
+    )
+
+
+BUILD_GOLD_SQL = SILVER_CTE_SQL + "\nUNION ALL\n".join(_gold_set_sql(s) for s in GOLD_SETS)
