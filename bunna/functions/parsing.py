@@ -9,10 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Trade date forms: month first "M/D/YYYY", or "YYYY-M-D"; either may carry a
-# midnight time part " 00:00:00".
-MDY_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})( 00:00:00)?$"
-YMD_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})( 00:00:00)?$"
 # A request date: four-digit year, one- or two-digit month and day, nothing else.
 REQUEST_DATE_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
 # A plain decimal number with an optional sign.
@@ -29,26 +25,25 @@ def _calendar_date(year: Column, month: Column, day: Column) -> Column:
     return F.call_function("try_to_date", text, F.lit("yyyy-M-d"))
 
 
+#: Trade date forms: month first "M/D/YYYY", or "YYYY-M-D", each checked after an
+#: optional midnight time part " 00:00:00" is cut off.
+_MDY_FORM = r"^\d{1,2}/\d{1,2}/\d{4}$"
+_YMD_FORM = r"^\d{4}-\d{1,2}-\d{1,2}$"
+_MIDNIGHT = " 00:00:00"
+
+
 def parse_trade_date(c: Column | str) -> Column:
-    """Parse a report's trade date; null for serial numbers, notes and impossible dates."""
+    """Parse a report's trade date; null for serial numbers, notes and impossible dates.
+
+    The text must have one of the accepted forms exactly; the strict date parser
+    then rejects days that do not exist (such as 2018-02-30).
+    """
     c = _as_col(c)
-    mdy = F.when(
-        c.rlike(MDY_PATTERN),
-        _calendar_date(
-            F.regexp_extract(c, MDY_PATTERN, 3),
-            F.regexp_extract(c, MDY_PATTERN, 1),
-            F.regexp_extract(c, MDY_PATTERN, 2),
-        ),
+    text = F.when(c.endswith(F.lit(_MIDNIGHT)), c.substr(F.lit(1), F.length(c) - F.lit(len(_MIDNIGHT)))).otherwise(c)
+    return (
+        F.when(text.rlike(_MDY_FORM), F.call_function("try_to_date", text, F.lit("M/d/yyyy")))
+        .when(text.rlike(_YMD_FORM), F.call_function("try_to_date", text, F.lit("yyyy-M-d")))
     )
-    ymd = F.when(
-        c.rlike(YMD_PATTERN),
-        _calendar_date(
-            F.regexp_extract(c, YMD_PATTERN, 1),
-            F.regexp_extract(c, YMD_PATTERN, 2),
-            F.regexp_extract(c, YMD_PATTERN, 3),
-        ),
-    )
-    return F.coalesce(mdy, ymd)
 
 
 def parse_request_date(c: Column | str) -> Column:
@@ -68,12 +63,16 @@ def _decimal(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_PATTERN), text.cast("double"))
 
 
+#: Characters dropped from numbers: thousands commas and white space.
+_NUMBER_NOISE = ", \t\n\r\f\u000b"
+
+
 def parse_number(c: Column | str) -> Column:
     """Prices, change and volume: drop white space and thousands commas, read a decimal.
 
     '-', empty and unreadable text give null.
     """
-    return _decimal(F.regexp_replace(_as_col(c), r"[\s,]", ""))
+    return _decimal(F.translate(_as_col(c), _NUMBER_NOISE, ""))
 
 
 def parse_percent(c: Column | str) -> Column:

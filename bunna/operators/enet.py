@@ -338,13 +338,15 @@ def _gp_fit(X, y, noise=1e-6):
         if best is None or ll > best[0]:
             best = (ll, length, L, a)
     _, length, L, a = best
-    return {"X": X, "L": L, "a": a, "length": length, "mu": mu, "sd": sd}
+    # The inverse factor (at most trials x trials) turns every prediction into a product.
+    L_inv = np.linalg.solve(L, np.eye(len(X)))
+    return {"X": X, "L_inv": L_inv, "a": a, "length": length, "mu": mu, "sd": sd}
 
 
 def _gp_predict(gp, Z):
     Ks = _matern52(Z, gp["X"], gp["length"])
     mean = Ks @ gp["a"]
-    v = np.linalg.solve(gp["L"], Ks.T)
+    v = gp["L_inv"] @ Ks.T
     var = np.maximum(1.0 - (v * v).sum(0), 1e-12)
     return mean, np.sqrt(var)
 

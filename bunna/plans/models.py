@@ -34,7 +34,7 @@ from bunna.operators.models import (
 from bunna.operators.timeseries import all_features_present
 from bunna.plans.common import silver
 from bunna.plans.features import features_from_silver, modelled_symbols
-from bunna.session import path_exists, store_for
+from bunna.session import ensure_checkpoint_dir, path_exists, store_for
 from bunna.sources import tables
 
 #: Fixed penalties of the reference fit.
@@ -85,7 +85,9 @@ def _statistics(spark: SparkSession, data_dir: str, with_folds: bool) -> DataFra
 
 
 def fit_fixed(stats: DataFrame, alpha: float = FIXED_ALPHA, l1_ratio: float = FIXED_L1_RATIO) -> DataFrame:
-    return stats.groupBy("symbol").applyInPandas(fixed_fit_task(alpha, l1_ratio), FIXED_FIT_SCHEMA)
+    return spread_by_symbol(stats).groupBy("symbol").applyInPandas(
+        fixed_fit_task(alpha, l1_ratio), FIXED_FIT_SCHEMA
+    )
 
 
 def elastic_net_fixed_params(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +126,7 @@ def cv_mse_fixed_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated MSE of the 3 x 3 penalty grid for every eligible modelled symbol."""
     grid = [(a, r) for a in GRID_ALPHAS for r in GRID_L1_RATIOS]
     stats = _statistics(spark, data_dir, with_folds=True).filter(F.col("fold") >= 0)
-    return stats.groupBy("symbol").applyInPandas(grid_task(grid), GRID_SCHEMA)
+    return spread_by_symbol(stats).groupBy("symbol").applyInPandas(grid_task(grid), GRID_SCHEMA)
 
 
 def search_candidates(
@@ -146,11 +148,21 @@ def trials_frame(spark: SparkSession, data_dir: str, symbols: DataFrame | None =
     return run_search(stats, modelled, dims)
 
 
+def spread_by_symbol(df: DataFrame) -> DataFrame:
+    """Hash-partition small, compute-heavy per-symbol input over all task slots.
+
+    Statistics rows are tiny, so adaptive execution would pack them into a few
+    partitions; an explicit repartition keeps one Python task per slot busy.
+    """
+    spark = df.sparkSession
+    return df.repartition(max(1, spark.sparkContext.defaultParallelism), "symbol")
+
+
 def run_search(fold_stats: DataFrame, symbols: DataFrame, dims: list[dict]) -> DataFrame:
     """Trials of every symbol with fold statistics: candidates first, then GP proposals."""
     cands = candidates_by_symbol(search_candidates_frame(symbols, dims, N_INITIAL, SEARCH_SEED))
     return (
-        fold_stats.join(cands, "symbol")
+        spread_by_symbol(fold_stats.join(cands, "symbol"))
         .groupBy("symbol")
         .applyInPandas(tune_task(dims, N_TRIALS, SEARCH_SEED), TRIAL_SCHEMA)
     )
@@ -182,8 +194,10 @@ def train_models(
     """Tune, refit and save one model per modelled symbol; return the models table.
 
     Symbols already in the models table are skipped, so a rerun after a stop only
-    trains the rest.  Trials of each run are written before the refit reads them,
-    which cuts the lineage and keeps the expensive search from running twice.
+    trains the rest.  The labelled rows and the per-block statistics are
+    checkpointed to the shared checkpoint folder, and trials are written before
+    the refit reads them, so neither the feature pipeline nor the search runs
+    twice.
     """
     root = store_for(spark, data_dir)
     out_dir = out_dir or f"{root}/models"
@@ -192,11 +206,12 @@ def train_models(
     if path_exists(spark, out_dir):
         done = spark.read.parquet(out_dir).select("symbol")
         todo = todo.join(done, "symbol", "left_anti")
+    ensure_checkpoint_dir(spark)
     labelled = labelled_rows(
         features_from_silver(silver(spark, data_dir).join(todo, "symbol", "left_semi")), todo
-    )
+    ).checkpoint()
     elig = eligibility(labelled, todo)
-    stats = training_statistics(design_matrix(labelled), with_folds=True)
+    stats = training_statistics(design_matrix(labelled), with_folds=True).checkpoint()
     fold_stats = stats.filter(F.col("fold") >= 0)
     dims = space_rows(tables.tuning_space(spark, data_dir))
     trials = run_search(fold_stats, todo, dims)

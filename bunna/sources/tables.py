@@ -19,8 +19,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan over all task slots when its files give fewer splits than slots.
+
+    A table stored as one large row group is read by a single task, which then
+    also does all per-row parsing.  Only in that case the rows are dealt out
+    round-robin; a table of many files or row groups is left as it is, so large
+    inputs pay no extra shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    try:
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(slots) if splits < slots else df
+
+
 def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "report_lines")
+    return spread_scan(read_table(spark, data_dir, "report_lines"))
 
 
 def warehouses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +48,7 @@ def instruments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "report_files")
+    return spread_scan(read_table(spark, data_dir, "report_files"))
 
 
 def prediction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
