@@ -135,19 +135,29 @@ def calendar_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def write_features(features: DataFrame, out_dir: str, labelled_dir: str) -> None:
+def write_features(
+    features: DataFrame, out_dir: str, labelled_dir: str, symbols: DataFrame | None = None
+) -> None:
     """Write features partitioned by symbol, replacing only the symbols present.
 
     Dynamic partition overwrite leaves every other symbol's stored features as
-    they are; the labelled subset (rows with a mid price) is written the same way.
+    they are.  The labelled subset (rows with a mid price) is cut from the written
+    table, so the feature pipeline runs once.  ``symbols`` names the symbols being
+    written when only some are refreshed; only their labelled rows are rewritten.
     """
-    for df, path in ((features, out_dir), (features.filter(F.col("mid_price").isNotNull()), labelled_dir)):
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("symbol")
-            .parquet(path)
-        )
+    features.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "symbol"
+    ).parquet(out_dir)
+    written = features.sparkSession.read.parquet(out_dir)
+    if symbols is not None:
+        written = written.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
+    (
+        written.filter(F.col("mid_price").isNotNull())
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("symbol")
+        .parquet(labelled_dir)
+    )
 
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
@@ -207,7 +217,7 @@ def refresh_features_for_symbols(
     root = store_for(spark, data_dir)
     out_dir = out_dir or f"{root}/features"
     labelled_dir = labelled_dir or f"{root}/features_labelled"
-    write_features(features, out_dir, labelled_dir)
+    write_features(features, out_dir, labelled_dir, chosen)
     return read_features(spark, out_dir).join(chosen, "symbol", "left_semi")
 
 

@@ -55,12 +55,23 @@ def modelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features_from_silver(s)
 
 
-def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labelled_rows(modelled_features(spark, data_dir), modelled_symbols(spark, data_dir))
+def shared_modelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Modelled symbols' feature rows, computed once and checkpointed for reuse.
+
+    Jobs that both fit models and look up features use this, so the feature
+    pipeline (with its Python step) runs once per job.
+    """
+    ensure_checkpoint_dir(spark)
+    return modelled_features(spark, data_dir).checkpoint()
+
+
+def _labelled(spark: SparkSession, data_dir: str, features: DataFrame | None = None) -> DataFrame:
+    features = features if features is not None else modelled_features(spark, data_dir)
+    return labelled_rows(features, modelled_symbols(spark, data_dir))
 
 
-def _matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return design_matrix(_labelled(spark, data_dir))
+def _matrix(spark: SparkSession, data_dir: str, features: DataFrame | None = None) -> DataFrame:
+    return design_matrix(_labelled(spark, data_dir, features))
 
 
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +91,10 @@ def cv_fold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _statistics(spark: SparkSession, data_dir: str, with_folds: bool) -> DataFrame:
-    return training_statistics(_matrix(spark, data_dir), with_folds=with_folds)
+def _statistics(
+    spark: SparkSession, data_dir: str, with_folds: bool, features: DataFrame | None = None
+) -> DataFrame:
+    return training_statistics(_matrix(spark, data_dir, features), with_folds=with_folds)
 
 
 def fit_fixed(stats: DataFrame, alpha: float = FIXED_ALPHA, l1_ratio: float = FIXED_L1_RATIO) -> DataFrame:
@@ -90,9 +103,14 @@ def fit_fixed(stats: DataFrame, alpha: float = FIXED_ALPHA, l1_ratio: float = FI
     )
 
 
-def elastic_net_fixed_params(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One elastic-net model per modelled symbol with alpha 1 and l1_ratio 0.5."""
-    return fit_fixed(_statistics(spark, data_dir, with_folds=False))
+def elastic_net_fixed_params(
+    spark: SparkSession, data_dir: str, features: DataFrame | None = None
+) -> DataFrame:
+    """One elastic-net model per modelled symbol with alpha 1 and l1_ratio 0.5.
+
+    ``features`` may pass already computed feature rows of the modelled symbols.
+    """
+    return fit_fixed(_statistics(spark, data_dir, with_folds=False, features=features))
 
 
 def one_feature_closed_form(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,12 @@ from bunna.functions.parsing import parse_request_date
 from bunna.operators.models import predict_column
 from bunna.operators.timeseries import FEATURE_NAMES, all_features_present
 from bunna.plans.features import modelled_symbols
-from bunna.plans.models import elastic_net_fixed_params, modelled_features, train_models
+from bunna.plans.models import (
+    elastic_net_fixed_params,
+    modelled_features,
+    shared_modelled_features,
+    train_models,
+)
 from bunna.sources import tables
 
 #: Dates the service answers for: April 2018, both ends included.
@@ -106,8 +111,9 @@ def score_requests_fixed_params(spark: SparkSession, data_dir: str) -> DataFrame
     validated = validate_requests(
         tables.prediction_requests(spark, data_dir), modelled_symbols(spark, data_dir)
     )
+    features = shared_modelled_features(spark, data_dir)
     return score_with_models(
-        validated, modelled_features(spark, data_dir), elastic_net_fixed_params(spark, data_dir)
+        validated, features, elastic_net_fixed_params(spark, data_dir, features)
     )
 
 
@@ -161,8 +167,9 @@ def prediction_payload_json(spark: SparkSession, data_dir: str) -> DataFrame:
     validated = validate_requests(
         tables.prediction_requests(spark, data_dir), modelled_symbols(spark, data_dir)
     )
-    looked = _feature_lookup(validated, modelled_features(spark, data_dir))
-    models = elastic_net_fixed_params(spark, data_dir).select(
+    features = shared_modelled_features(spark, data_dir)
+    looked = _feature_lookup(validated, features)
+    models = elastic_net_fixed_params(spark, data_dir, features).select(
         "symbol", F.col("intercept").alias("_b0"), F.col("coefficients").alias("_b")
     )
     ok = looked.filter((F.col("status") == "valid") & F.col("complete")).join(models, "symbol")
