@@ -10,9 +10,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bunna.operators.timeseries import (
     FEATURE_NAMES,
+    all_features_present,
     asof_columns,
     calendar_columns,
     daily_spine_frame,
@@ -148,7 +150,7 @@ def write_features(
     features.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "symbol"
     ).parquet(out_dir)
-    written = features.sparkSession.read.parquet(out_dir)
+    written = read_features(features.sparkSession, out_dir)
     if symbols is not None:
         written = written.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
     (
@@ -160,8 +162,17 @@ def write_features(
     )
 
 
+#: Stored feature table schema; symbol is the partition column, read as text.
+FEATURE_SCHEMA = T.StructType(
+    [T.StructField("trade_date", T.DateType()), T.StructField("mid_price", T.DoubleType())]
+    + [T.StructField(c, T.DoubleType()) for c in FEATURE_NAMES]
+    + [T.StructField("symbol", T.StringType())]
+)
+
+
 def read_features(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*FEATURE_COLUMNS)
+    """The stored feature table; symbols are read as text, never type-inferred."""
+    return spark.read.schema(FEATURE_SCHEMA).parquet(path).select(*FEATURE_COLUMNS)
 
 
 def build_features(
@@ -310,3 +321,21 @@ SELECT symbol, trade_date,
        cos(2 * pi() * day(trade_date) / 31.0) + 0.0 AS day_of_month_cos
 FROM spine
 """
+
+
+def feature_store_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and month of the feature store: days, labelled days, complete days.
+
+    A day is complete when all twenty features are present, and usable for models
+    when it is also labelled.  Warm-up windows and gaps show up as months with few
+    complete days.
+    """
+    f = features_frame(spark, data_dir)
+    complete = all_features_present()
+    labelled = F.col("mid_price").isNotNull()
+    return f.groupBy("symbol", F.date_format("trade_date", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.count(F.when(labelled, 1)).alias("n_labelled"),
+        F.count(F.when(complete, 1)).alias("n_complete"),
+        F.count(F.when(complete & labelled, 1)).alias("n_usable"),
+    )

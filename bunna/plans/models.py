@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bunna.operators.models import (
@@ -233,8 +233,12 @@ def train_models(
     fold_stats = stats.filter(F.col("fold") >= 0)
     dims = space_rows(tables.tuning_space(spark, data_dir))
     trials = run_search(fold_stats, todo, dims)
-    trials.write.mode("append").parquet(trials_dir)
-    saved_trials = spark.read.parquet(trials_dir).join(todo, "symbol", "left_semi")
+    # Trials are keyed by symbol: a rerun replaces the trials of the symbols it
+    # retrains and leaves those of finished symbols alone.
+    trials.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "symbol"
+    ).parquet(trials_dir)
+    saved_trials = spark.read.schema(TRIAL_SCHEMA).parquet(trials_dir).join(todo, "symbol", "left_semi")
     best = saved_trials.filter(F.col("is_best"))
     fits = (
         stats.filter(F.col("fold") < 0)
@@ -281,3 +285,24 @@ def model_backtest_april(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(base * base).alias("baseline_mse"),
     )
 
+
+
+def model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tuned models' coefficients in long form, ranked by size within each model.
+
+    One row per symbol with status ok and feature: the coefficient, and its rank
+    by absolute value (1 = largest); zero coefficients are kept, as the L1 penalty
+    switching a feature off is itself informative.
+    """
+    m = train_models(spark, data_dir).filter(F.col("status") == "ok")
+    pairs = m.select(
+        "symbol",
+        F.posexplode(F.arrays_zip("feature_names", "coefficients")).alias("position", "pair"),
+    )
+    w = Window.partitionBy("symbol").orderBy(F.abs(F.col("pair.coefficients")).desc(), "position")
+    return pairs.select(
+        "symbol",
+        F.col("position").cast("int").alias("position"),
+        F.col("pair.feature_names").alias("feature"),
+        F.col("pair.coefficients").alias("coefficient"),
+    ).withColumn("rank", F.row_number().over(w).cast("int"))

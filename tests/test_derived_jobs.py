@@ -78,3 +78,35 @@ def test_feature_store_range_and_labels(spark, sf001):
     assert max(r["trade_date"] for r in rows) < dt.date(2018, 5, 11)
     keys = {(r["symbol"], r["trade_date"]) for r in rows}
     assert len(keys) == len(rows)
+
+
+def test_feature_store_completeness(spark, sf001):
+    rows = features.features_frame(spark, sf001).collect()
+    got = {(r["symbol"], r["month"]): r for r in features.feature_store_completeness(spark, sf001).collect()}
+    exp: dict = {}
+    for r in rows:
+        k = (r["symbol"], r["trade_date"].strftime("%Y-%m"))
+        complete = all(r[c] is not None for c in features.FEATURE_NAMES)
+        e = exp.setdefault(k, [0, 0, 0, 0])
+        e[0] += 1
+        e[1] += r["mid_price"] is not None
+        e[2] += complete
+        e[3] += complete and r["mid_price"] is not None
+    assert set(got) == set(exp)
+    for k, e in exp.items():
+        g = got[k]
+        assert [g["n_days"], g["n_labelled"], g["n_complete"], g["n_usable"]] == e
+
+
+def test_model_coefficients_rank_by_size(spark, sf001):
+    from bunna.plans import models
+
+    ok = {r["symbol"]: r for r in models.train_models(spark, sf001).collect() if r["status"] == "ok"}
+    coefs = models.model_coefficients(spark, sf001).collect()
+    assert len(coefs) == 20 * len(ok)
+    for r in coefs:
+        assert ok[r["symbol"]]["coefficients"][r["position"]] == r["coefficient"]
+        assert ok[r["symbol"]]["feature_names"][r["position"]] == r["feature"]
+    for sym in ok:
+        top = [r for r in coefs if r["symbol"] == sym and r["rank"] == 1][0]
+        assert abs(top["coefficient"]) == max(abs(c) for c in ok[sym]["coefficients"])
