@@ -299,7 +299,7 @@ def model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
         "symbol",
         F.posexplode(F.arrays_zip("feature_names", "coefficients")).alias("position", "pair"),
     )
-    w = Window.partitionBy("symbol").orderBy(F.abs(F.col("pair.coefficients")).desc(), "position")
+    w = Window.partitionBy("symbol").orderBy(F.abs(F.col("coefficient")).desc(), "position")
     return pairs.select(
         "symbol",
         F.col("position").cast("int").alias("position"),
