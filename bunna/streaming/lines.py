@@ -73,10 +73,12 @@ class LineChecks:
         late = F.col("lag_days") > LATE_DAYS
         write_batch(flagged.filter(late).select(*LATE_COLUMNS), f"{self.root}/late_lines", batch_id)
         kept = flagged.filter(~late | F.col("lag_days").isNull())
-        # First arrival of each (source_file, source_row) among the kept lines.
+        # First arrival of each (source_file, source_row) among the kept lines.  Copies
+        # that arrive together (a file loaded twice) are told apart by their values,
+        # smallest first, so the choice never depends on partitioning.
         key = ["source_file", "source_row"]
         first = kept.groupBy(*key).agg(
-            F.min_by(F.struct("symbol", "trade_date", "volume_ton"), "ingested_at").alias("l")
+            F.min(F.struct("ingested_at", "symbol", "trade_date", "volume_ton")).alias("l")
         )
         seen_dir = f"{self.root}/seen_keys"
         if path_exists(spark, seen_dir):
