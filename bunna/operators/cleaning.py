@@ -185,9 +185,3 @@ def pick_winners(lines: DataFrame, columns: list[str] | None = None) -> DataFram
 def build_silver_frame(lines: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Silver over bronze lines: typed, quarantined lines removed, one winner per key."""
     return pick_winners(usable_lines(parse_lines(lines, warehouses)))
-
-
-def merge_silver(existing: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Silver after adding incoming typed lines: per key, the best of old row and new lines."""
-    both = existing.select(*SILVER_COLUMNS).unionByName(incoming.select(*SILVER_COLUMNS))
-    return pick_winners(both)

@@ -19,7 +19,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from bunna.operators.enet import (
     covariance_form,
@@ -44,23 +43,6 @@ ALL_ROWS = -1
 
 P = len(FEATURE_NAMES)
 
-STATS_SCHEMA = T.StructType(
-    [
-        T.StructField("symbol", T.StringType()),
-        T.StructField("fold", T.IntegerType()),
-        T.StructField("role", T.StringType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("sy", T.DoubleType()),
-        T.StructField("syy", T.DoubleType()),
-        T.StructField("sx", T.ArrayType(T.DoubleType())),
-        T.StructField("sxy", T.ArrayType(T.DoubleType())),
-        T.StructField("sxx", T.ArrayType(T.DoubleType())),
-        T.StructField("x0", T.ArrayType(T.DoubleType())),
-        T.StructField("y0", T.DoubleType()),
-    ]
-)
-
-
 # ---------------------------------------------------------------------------
 # Spark: rows, folds and statistics
 # ---------------------------------------------------------------------------

@@ -31,8 +31,9 @@ from bunna.sources import tables
 
 #: Bands with more rows than this are not broadcast for the range join.
 MAX_BROADCAST_BANDS = 10_000
-#: Relative rank accuracy parameter of the approximate percentile sketch.
-APPROX_ACCURACY = 10_000
+#: Accuracy of the approximate percentile sketch: rank error at most n / 1000,
+#: a tenth of the 1% tolerance such reports allow, with small sketches per group.
+APPROX_ACCURACY = 1_000
 
 
 def weighted_close(silver_df: DataFrame, keys: list[str]) -> DataFrame:

@@ -13,7 +13,6 @@ from bunna.operators.models import (
     design_matrix,
     fold_roles,
     search_candidates_frame,
-    training_statistics,
 )
 from bunna.operators.timeseries import FEATURE_NAMES
 from bunna.plans import models
