@@ -103,6 +103,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "bunna
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.execution.arrow.maxBytesPerBatch", str(64 * 1024 * 1024))
         .config("spark.driver.memory", os.environ.get("BUNNA_DRIVER_MEMORY", "8g"))
     )
     spark = builder.getOrCreate()
