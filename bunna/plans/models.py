@@ -37,7 +37,7 @@ from bunna.plans.features import features_from_silver, modelled_symbols
 from bunna.session import ensure_checkpoint_dir, path_exists, store_for
 from bunna.sources import tables
 
-#: Fixed penalties of the reference fit.
+#: Fixed penalties of the baseline elastic-net fit.
 FIXED_ALPHA = 1.0
 FIXED_L1_RATIO = 0.5
 #: The fixed 3 x 3 penalty grid.

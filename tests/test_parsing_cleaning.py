@@ -55,6 +55,7 @@ def test_request_dates(spark):
     assert one_col(spark, values, parse_request_date) == exp
 
 
+# Report lines below are made up for the tests.
 def _line(row, year, wh, high="1250", low="1190", symbol="S1", day="4/2/2018", volume="10"):
     return ("f", row, day, symbol, wh, year, "1200", "1230", high, low, "30", "2.5%", volume,
             dt.datetime(2018, 4, 3))

@@ -8,6 +8,7 @@ from bunna.plans.prediction import rounded_prediction, validate_requests
 
 
 def test_validation_order(spark):
+    # Requests made up for the test, including malformed ones.
     requests = spark.createDataFrame(
         [
             (1, "LUBP4", "2018-04-01"),

@@ -16,6 +16,7 @@ SILVER = (
 )
 
 
+# Silver rows below are made up for the tests.
 def _row(day, close, vol, wh="Jimma Kersa", symbol="S"):
     return (symbol, dt.date(2018, 4, day), "JM", wh, 2017, close, close, close, close, 0.0, 0.0,
             vol, 0.0, close, "f", day)

@@ -8,6 +8,7 @@ import pytest
 
 from bunna.operators.timeseries import feature_frame
 
+# A made-up series of five trades.
 SERIES = [
     ("S", dt.date(2018, 4, 2), 100.0, 2.0, 10.0),
     ("S", dt.date(2018, 4, 3), 110.0, 4.0, 20.0),
