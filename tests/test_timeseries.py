@@ -96,3 +96,36 @@ def test_symbols_do_not_affect_each_other(spark):
     alone = {r["trade_date"]: r.asDict() for r in feature_frame(spark.createDataFrame(SERIES, SCHEMA)).collect()}
     both = feature_frame(spark.createDataFrame(SERIES + other, SCHEMA)).filter("symbol = 'S'").collect()
     assert {r["trade_date"]: r.asDict() for r in both} == alone
+
+
+def test_exponential_statistics_match_pandas_on_real_rows(spark, sf001):
+    """pandas' gap-aware ewm (adjust=False, ignore_na=False) on the daily series, shifted a day."""
+    import numpy as np
+    import pandas as pd
+
+    from bunna.plans import features
+
+    spine = features.daily_spine(spark, sf001).select("symbol", "trade_date", "mid_price").toPandas()
+    ours = features.ewm_price_stats(spark, sf001).toPandas().set_index(["symbol", "trade_date"]).sort_index()
+    checked = 0
+    for symbol, g in spine.groupby("symbol"):
+        g = g.sort_values("trade_date")
+        prices = g["mid_price"].astype(float).reset_index(drop=True)
+        traded_days = pd.to_datetime(g.loc[g["mid_price"].notna(), "trade_date"])
+        if len(traded_days) < 3 or traded_days.diff().max() > pd.Timedelta(days=60):
+            continue  # pandas loses the deviation to cancellation after very long gaps
+        got = ours.loc[symbol].reindex(pd.Index(g["trade_date"]))
+        # The deviation is defined from the second earlier price on; before that pandas
+        # can return a rounding artefact (0.0) where the value is undefined (null).
+        two_before = (prices.notna().cumsum().shift(1) >= 2).to_numpy()
+        for sfx, alpha in (("01", 0.1), ("03", 0.3)):
+            ew = prices.ewm(alpha=alpha, adjust=False, ignore_na=False)
+            exp_mean = ew.mean().shift(1).to_numpy()
+            exp_std = ew.std().shift(1).to_numpy()
+            got_mean = got[f"mid_price_ema_{sfx}"].to_numpy(dtype=float)
+            got_std = got[f"mid_price_estd_{sfx}"].to_numpy(dtype=float)
+            assert np.allclose(got_mean, exp_mean, rtol=1e-9, atol=1e-9, equal_nan=True), symbol
+            assert np.isnan(got_std[~two_before]).all(), symbol
+            assert np.allclose(got_std[two_before], exp_std[two_before], rtol=1e-6, atol=1e-6), symbol
+        checked += 1
+    assert checked > 0
