@@ -164,3 +164,41 @@ def test_tuning_trials(spark, sf001):
         best = min(rows, key=lambda r: (r["mse"], r["trial"]))
         assert best["is_best"]
         assert all(1e-6 <= r["alpha"] <= 500 and 0 <= r["l1_ratio"] <= 1 for r in rows)
+
+
+def test_tuned_models_are_optimal_and_consistent(spark, sf001):
+    out = {r["symbol"]: r for r in models.train_models(spark, sf001).collect()}
+    elig = {r["symbol"]: r for r in models.training_eligibility(spark, sf001).collect()}
+    assert set(out) == set(elig)
+    trials = _rows_by_symbol(models.tune_per_symbol(spark, sf001).collect())
+    matrix = _rows_by_symbol(models.training_matrix(spark, sf001).collect())
+    for sym, m in out.items():
+        assert m["n_dropped"] == elig[sym]["n_dropped"]
+        if not elig[sym]["eligible"]:
+            assert m["status"] == "insufficient_history" and m["coefficients"] is None
+            continue
+        assert m["status"] == "ok" and m["n_train"] == elig[sym]["n_train"]
+        best = [t for t in trials[sym] if t["is_best"]][0]
+        assert (m["alpha"], m["l1_ratio"]) == (best["alpha"], best["l1_ratio"])
+        assert m["cv_mse"] == pytest.approx(best["mse"], rel=1e-12)
+        X = np.array([r["features"] for r in matrix[sym]])
+        y = np.array([r["label"] for r in matrix[sym]])
+        viol = _kkt_violation(X, y, np.array(m["coefficients"]), m["intercept"], m["alpha"], m["l1_ratio"])
+        assert viol < 1e-6, (sym, viol)
+
+
+def test_predictions_use_stored_features_and_models(spark, sf001):
+    from bunna.plans import features, prediction
+
+    preds = prediction.predict_mid_price(spark, sf001).collect()
+    trained = {r["symbol"]: r for r in models.train_models(spark, sf001).collect()}
+    feats = {(r["symbol"], r["trade_date"]): r for r in features.features_frame(spark, sf001).collect()}
+    ok = [p for p in preds if p["status"] == "ok"]
+    assert ok
+    for p in ok:
+        m = trained[p["symbol"]]
+        y, mo, d = (int(x) for x in p["target_date"].split("-"))
+        row = feats[(p["symbol"], dt.date(y, mo, d))]
+        x = np.array([row[c] for c in FEATURE_NAMES])
+        assert p["features"] == {c: row[c] for c in FEATURE_NAMES}
+        assert p["value"] == pytest.approx(np.rint((m["intercept"] + x @ np.array(m["coefficients"])) * 100) / 100, abs=1e-9)
