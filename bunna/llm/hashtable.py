@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from urllib.parse import urlparse
 
 import numpy as np
@@ -117,6 +117,18 @@ class MappedTable:
             if arrays := self._shard(int(shard)):
                 yield cuts[shard], cuts[shard + 1], arrays
 
+    def sieve(self) -> Callable[[np.ndarray], np.ndarray]:
+        """A quick test that passes every key of the table and few others.
+
+        It takes one byte for each of 2 ** 16 to 2 ** 26 ranges of hashes, whatever the table's size.
+        """
+        stored = [arrays[0] for shard in range(self.shards) if (arrays := self._shard(shard))]
+        bits = int(np.clip(np.ceil(np.log2(64 * sum(map(len, stored)) + 1)), 16, 26))
+        seen = np.zeros(1 << bits, bool)
+        for keys in stored:
+            seen[keys >> np.uint64(64 - bits)] = True
+        return lambda keys: seen[keys >> np.uint64(64 - bits)]
+
     def find(self, keys: np.ndarray) -> dict[str, np.ndarray]:
         """Each column's value for every key, in the order of ``keys``."""
         order = np.argsort(keys)

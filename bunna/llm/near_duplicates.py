@@ -15,7 +15,6 @@ keeps the triangle inequality), so no link that a shared bucket offers is lost.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 import numpy as np
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 
 from bunna.llm.components import connected_components
 from bunna.llm.hashtable import MappedTable, merged, packed_schema, save_shard, shard_count, shard_rows, shared_folder
+from bunna.llm.rows import row_key
 from bunna.llm.words import combine, mix, ngram_hashes, pieces, word_hashes
 from bunna.session import ensure_checkpoint_dir
 from bunna.sources.tables import read_table
@@ -33,7 +33,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Texts of similarity 0.8 share one of 8 bands of 3 hashes with probability 0.997.
 BANDS, BAND_HASHES = 8, 3
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 6 << 20
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -195,11 +195,6 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
         "key", F.col("id").alias(id), F.col("first.id").alias("class_id"), (F.col("key") == F.col("first.key")).alias("keep"))
 
 
-def row_key(id: str = "doc_id", text: str = "text"):
-    """A number for each different pair of id and text."""
-    return F.xxhash64(F.lit("row"), F.col(f"`{id}`"), F.lit("text"), F.col(f"`{text}`"))
-
-
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near copies of every document, and which one of the class stays."""
     return near_duplicates(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("key")

@@ -41,10 +41,11 @@ def pieces(texts: pa.Array, size: int = PIECE_BYTES) -> Iterator[tuple[int, pa.A
         first = last
 
 
-def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(texts: pa.Array, punctuation: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(bytes, starts, ends, offsets): where each word lies in the joined bytes of ``texts``.
 
     Words ``offsets[i]`` to ``offsets[i + 1]`` belong to text i.  A null text has none.
+    Without ``punctuation``, ASCII signs separate words as spaces do.
     """
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     joined = pc.binary_join_element_wise(texts, pa.scalar("", pa.large_string()), pa.scalar("\n", pa.large_string()))
@@ -52,15 +53,17 @@ def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     at = np.frombuffer(at, np.int64)[joined.offset : joined.offset + len(joined) + 1]
     raw = np.frombuffer(data, np.uint8)[: at[-1]] if len(joined) and data is not None else np.zeros(0, np.uint8)
     between = (raw == 32) | (raw - np.uint8(9) < 5)
+    if not punctuation:
+        between |= ~((raw | 32) - np.uint8(97) < 26) & ~(raw - np.uint8(48) < 10) & (raw < 128)
     edges = np.flatnonzero(between[1:] != between[:-1]) + 1
     if len(raw) and not between[0]:
         edges = np.concatenate(([0], edges))
     return raw, edges[0::2], edges[1::2], np.searchsorted(edges[0::2], at)
 
 
-def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, lower: bool = False, punctuation: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """(hashes, offsets) of the words of ``texts``; ``lower`` makes A-Z equal to a-z."""
-    raw, starts, ends, offsets = word_spans(texts)
+    raw, starts, ends, offsets = word_spans(texts, punctuation)
     if lower:
         raw = raw + np.uint8(32) * (raw - np.uint8(65) < 26)
     padded = np.concatenate((raw, np.zeros(8, np.uint8)))
