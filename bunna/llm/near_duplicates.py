@@ -7,10 +7,11 @@ agree on a whole band of hashes are candidates, and every link is verified on th
 shingles themselves.
 
 Groups of copies can be of any size, so no step makes all pairs of a group.  Texts
-with equal shingles count as one; within a bucket, everyone is compared with one
-leader, a different one in each band.  A pair of followers is compared only if it is not linked
-through others and if its distances to the leader leave room for a link (the weighted Jaccard distance
-keeps the triangle inequality), so no link that a shared bucket offers is lost.
+with equal shingles count as one.  Within a bucket, everyone is compared with its
+most central text, the one that shares most buckets with others: in a group of edited copies, that is the
+one closest to the original.  Texts still apart from their bucket then meet in
+narrower buckets, those of two bands at once, each with a leader of its own.  The
+comparisons therefore grow with the texts, not with the square of a group.
 """
 
 from __future__ import annotations
@@ -126,7 +127,11 @@ def signatures(docs: DataFrame, weigher: Callable) -> DataFrame:
 
 
 def distances(pairs: DataFrame, docs: DataFrame, weigher: Callable) -> DataFrame:
-    """Add ``distance``, one less the weighted Jaccard similarity, to the key pairs (a, b)."""
+    """Add ``distance`` to the key pairs (a, b): one less their weighted or plain Jaccard similarity.
+
+    The larger of the two counts.  In a large group of copies the common shingles weigh
+    little, and the weighted similarity alone would part texts that share four fifths of them.
+    """
     texts = docs.select("key", "text")
     both = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b"))
 
@@ -144,17 +149,24 @@ def distances(pairs: DataFrame, docs: DataFrame, weigher: Callable) -> DataFrame
                     a, b = slice(oa[i], oa[i + 1]), slice(ob[i], ob[i + 1])
                     _, x, y = np.intersect1d(ka[a], kb[b], assume_unique=True, return_indices=True)
                     shared = np.minimum(wa[a][x], wb[b][y]).sum()
-                    found.append(1 - shared / (wa[a].sum() + wb[b].sum() - shared))
+                    plain = len(x) / (len(ka[a]) + len(kb[b]) - len(x))
+                    found.append(1 - max(plain, shared / (wa[a].sum() + wb[b].sum() - shared)))
                 rows = batch.slice(first, len(left))
                 yield pa.RecordBatch.from_arrays([rows.column("a"), rows.column("b"), pa.array(found, pa.float64())], names=["a", "b", "distance"])
 
     return both.mapInArrow(compare, "a long, b long, distance double")
 
 
+def verified(members: DataFrame, docs: DataFrame, weigher: Callable) -> DataFrame:
+    """The links (a, b) among pairs of (key, leader)."""
+    pairs = members.where("key != leader").select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct()
+    return distances(pairs, docs, weigher).where(F.col("distance") <= 1 - SIMILARITY).select("a", "b").checkpoint()
+
+
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, id, class_id, keep) for each different row of (id, text).
 
-    Texts of weighted similarity 0.8 or more are linked, and linked texts form a
+    Texts of similarity 0.8 or more are linked, and linked texts form a
     class; ``class_id`` is the least id in it and ``keep`` marks one row of it.  A
     text without words is a class of its own.  Rows equal in id and text are one
     row with one ``key``, which ``row_key`` computes.
@@ -166,24 +178,23 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     signed = signatures(docs, weigher).checkpoint()
     alike = signed.groupBy("content").agg(F.min(F.struct("key", "bands")).alias("first"))
     buckets = alike.select(F.col("first.key").alias("key"), F.posexplode("first.bands").alias("band", "bucket"))
-    leaders = (buckets.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("key", "band"), "key")).alias("leader"), F.count("*").alias("n"))
-               .where("n > 1").select("bucket", F.col("leader.key").alias("leader")))
-    members = buckets.join(leaders, "bucket").select("bucket", "key", "leader").checkpoint()
-    pair = lambda a, b: (F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-    measured = distances(members.where("key != leader").select(*pair("key", "leader")).distinct(), docs, weigher).checkpoint()
-    links = measured.where(F.col("distance") <= 1 - SIMILARITY).select("a", "b")
-    found = connected_components(links)
-
-    # Followers in one bucket that are still apart, as far as their distances to the leader allow a link.
-    placed = (members.select("bucket", "key", "leader", *pair("key", "leader")).join(measured, ["a", "b"])
-              .join(found.withColumnRenamed("node", "key"), "key", "left")
-              .select("bucket", "key", "distance", F.coalesce("component", "key").alias("component")))
-    apart = placed.where(F.col("distance") > 1 - SIMILARITY)
-    x, y = apart.alias("x"), placed.alias("y")
-    room = F.abs(F.col("x.distance") - F.col("y.distance")) <= 1 - SIMILARITY
-    missed = (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & room & (F.col("x.component") != F.col("y.component")))
-              .select(*pair("x.key", "y.key")).distinct())
-    late = distances(missed, docs, weigher).where(F.col("distance") <= 1 - SIMILARITY).select("a", "b").checkpoint()
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    crowded = buckets.join(sizes, "bucket").select("bucket", "key", "n").checkpoint()
+    central = crowded.groupBy("key").agg(F.sum("n").alias("weight"))
+    leaders = crowded.join(central, "key").groupBy("bucket").agg(F.max(F.struct("weight", "key"))["key"].alias("leader"))
+    members = crowded.join(leaders, "bucket").select("bucket", "key", "leader").checkpoint()
+    found = connected_components(verified(members, docs, weigher))
+
+    component = lambda side: found.select(F.col("node").alias(side), F.col("component").alias(f"{side}_component"))
+    differ = F.coalesce("key_component", "key") != F.coalesce("leader_component", "leader")
+    apart = members.join(component("key"), "key", "left").join(component("leader"), "leader", "left").where(differ)
+    crowd = members.join(apart.select("bucket").distinct(), "bucket", "left_semi").groupBy("key").agg(F.array_sort(F.collect_set("bucket")).alias("own"))
+    narrow = crowd.select("key", F.explode(F.expr(
+        "flatten(transform(own, (x, i) -> transform(slice(own, i + 2, size(own)), y -> xxhash64(x, y))))")).alias("bucket"))
+    heads = narrow.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("bucket", "key"), "key"))["key"].alias("leader"), F.count("*").alias("n")).where("n > 1")
+    again = (narrow.join(heads, "bucket").join(component("key"), "key", "left").join(component("leader"), "leader", "left")
+             .where(differ).select("key", "leader"))
+    late = verified(again, docs, weigher)
     if late.take(1):
         found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(late))
 
