@@ -21,6 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bunna.llm.rows import passed_through
 from bunna.llm.words import pieces, word_hashes, word_spans
 from bunna.sources.tables import read_table
 
@@ -197,6 +198,9 @@ def load(folder: str | None = None, name: str = VOCABULARY) -> Codec:
         return Codec(json.load(f))
 
 
+DIGESTS = "n_tokens long, ids_sha256 string, decoded_sha256 string"
+
+
 def encode(docs: DataFrame, codec: Codec, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """Add the token ids of each text as an integer array."""
 
@@ -224,7 +228,7 @@ def round_trip_digests(docs: DataFrame, codec: Codec, text: str = "text") -> Dat
     Two runs, or two implementations, agree on a corpus if these agree; the ids
     themselves never leave the task.
     """
-    keep = [f for f in docs.schema.fields if f.name != text]
+    keep = passed_through(docs, text, DIGESTS)
     docs = docs.select(text, *(F.col(f"`{f.name}`") for f in keep))
 
     def digests(batches):
@@ -239,7 +243,7 @@ def round_trip_digests(docs: DataFrame, codec: Codec, text: str = "text") -> Dat
                     names=[*(f.name for f in keep), "n_tokens", "ids_sha256", "decoded_sha256"])
 
     columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in keep]
-    return docs.mapInArrow(digests, ", ".join([*columns, "n_tokens long, ids_sha256 string, decoded_sha256 string"]))
+    return docs.mapInArrow(digests, ", ".join([*columns, DIGESTS]))
 
 
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,7 +137,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     seeds = rare_seeds(different).checkpoint()
     hits = seeds_in(docs, seeds, shared_folder(spark, "benchmark_seeds"))
     found = candidates(hits, seeds).checkpoint()
-    passages = (found.join(docs.select("key", "text").dropDuplicates(["key"]).join(found.select("key").distinct(), "key", "left_semi"), "key")
+    matched = docs.select("key", "text").join(found.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])
+    passages = (found.join(matched, "key")
                 .join(different.select(F.col("key").alias("item"), F.col("text").alias("item_text")), "item"))
     same = benchmark.join(different.withColumnRenamed("key", "item"), "text").select("item", F.col("key").alias("copy")).distinct()
     return (aligned(passages).where(F.col("similarity") >= COVERAGE).join(same, "item")

@@ -31,6 +31,8 @@ UNKNOWN = "und"
 FEATURES = 2048
 #: Texts of each language, about, that the machines are fitted to.
 SAMPLE = 1000
+#: Languages that can be learned, the most frequent ones.
+LANGUAGES = 500
 
 
 def letter_counts(texts: pa.Array) -> np.ndarray:
@@ -99,9 +101,9 @@ def train(labelled: DataFrame) -> dict:
     About ``SAMPLE`` texts of each language are used, picked by a hash of the text.
     """
     known = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = labelled.where("lang IS NOT NULL").groupBy("lang").agg(F.count("*").alias("n"))
+    counts = labelled.where("lang IS NOT NULL").groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(LANGUAGES)
     share = (F.abs(F.xxhash64("text") % 1_000_000) + 0.5) / 1e6
-    some = known.join(counts, "lang").where(share * F.col("n") < SAMPLE).select("lang", "text")
+    some = known.join(F.broadcast(counts), "lang").where(share * F.col("n") < SAMPLE).select("lang", "text")
 
     def features(batches):
         for batch in batches:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunna.llm.alignment import MATCH, align
+from bunna.llm.rows import passed_through
 from bunna.llm.words import ngram_hashes, pieces, word_spans, word_hashes
 from bunna.sources.tables import read_table
 
@@ -38,6 +39,7 @@ SEQUENCE_WORDS, WINDOW = 3, 3
 BAND = 8
 COVERAGE = 0.75
 PAIRS_AT_ONCE = 256
+FINDS = "license string, coverage double, start long, end long, passage string"
 
 
 def winnow(hashes: np.ndarray) -> np.ndarray:
@@ -71,7 +73,7 @@ def scan(docs: DataFrame, licenses: list[tuple[str, str]] = LICENSES, text: str
     ``passage``.  Of overlapping finds the longest match counts.  Null and empty
     texts have none.  Other columns pass through.
     """
-    keep = [f for f in docs.schema.fields if f.name != text]
+    keep = passed_through(docs, text, FINDS)
     docs = docs.select(text, *(F.col(f"`{f.name}`") for f in keep))
     hashes, numbers, places, texts = index(licenses)
     few = np.zeros(1 << 16, bool)
@@ -128,7 +130,7 @@ def scan(docs: DataFrame, licenses: list[tuple[str, str]] = LICENSES, text: str
                     names=[*(f.name for f in keep), "license", "coverage", "start", "end", "passage"])
 
     columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in keep]
-    return docs.mapInArrow(finds, ", ".join([*columns, "license string, coverage double, start long, end long, passage string"]))
+    return docs.mapInArrow(finds, ", ".join([*columns, FINDS]))
 
 
 def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from bunna.llm.hashtable import (
     MappedTable, merged, packed_schema, save_shard, shard_count, shard_rows, shared_folder, sum_by_key,
 )
+from bunna.llm.rows import passed_through
 from bunna.llm.words import combine, pieces, word_hashes
 from bunna.sources.tables import read_table
 
@@ -151,9 +152,10 @@ def score(docs: DataFrame, model: dict, text: str = "text") -> DataFrame:
 
     ``base_score`` is that of the add-one word model, ``score`` that of the Kneser-Ney
     model, ``n_known`` counts tokens of the training texts.  Null and empty texts are
-    one end.  Other columns pass through, whatever their names.
+    one end.  Other columns pass through, unless they have the
+    name of a result.
     """
-    keep = [f for f in docs.schema.fields if f.name != text]
+    keep = passed_through(docs, text, SCORES)
     docs = docs.select(text, *(F.col(f"`{f.name}`") for f in keep))
     folder, shards, n, v = model["folder"], model["shards"], model["tokens"], model["words"]
     d, e = model["pair_discounts"], model["word_discounts"]

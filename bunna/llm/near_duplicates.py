@@ -198,7 +198,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     if late.take(1):
         found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(late))
 
-    copies = signed.join(alike.select("content", F.col("first.key").alias("node")), "content").select("key", "node")
+    copies = signed.join(alike.select("content", F.col("first.key").alias("node")), "content").select("key", "node").distinct()
     classes = copies.join(found, "node", "left").select("key", F.coalesce("component", "node").alias("component"))
     rows = docs.select("key", "id").distinct().join(classes, "key", "left").withColumn("component", F.coalesce("component", "key"))
     first = rows.groupBy("component").agg(F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("first"))

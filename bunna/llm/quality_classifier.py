@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from bunna.llm import lm_scoring
 from bunna.llm.hashtable import shared_folder
+from bunna.llm.rows import passed_through
 from bunna.session import ensure_checkpoint_dir
 from bunna.sources.tables import read_table
 
@@ -33,6 +34,7 @@ def classify(docs: DataFrame, trusted_ids: DataFrame, id: str = "doc_id", text:
     Null and empty texts are judged by their lone text end.
     """
     spark = docs.sparkSession
+    docs = docs.select(*(F.col(f"`{f.name}`") for f in passed_through(docs, "kept", "perplexity double, " + lm_scoring.SCORES)))
     ensure_checkpoint_dir(spark)
     ids = F.broadcast(trusted_ids.toDF("__id").distinct())
     held = F.crc32(F.col("__id").cast("string")) % 5 == 0

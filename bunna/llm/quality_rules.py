@@ -17,6 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bunna.llm.rows import passed_through
 from bunna.session import ensure_checkpoint_dir
 from bunna.sources.tables import read_table
 
@@ -40,12 +41,14 @@ RULES = {
     "long_words": ("try_divide(word_chars, n_words)", 10, 15),
 }
 
+MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_capitals long, n_signs long, "
+            "n_lines long, n_different_words long")
 SPACE = r"[\\x20\\x09-\\x0D]"
 
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """Replace the text column by the counts that the rules use; null counts as empty."""
-    keep = [F.col(f"`{c}`") for c in docs.columns if c != text]
+    keep = [F.col(f"`{f.name}`") for f in passed_through(docs, text, MEASURES)]
     named = lambda frame, **columns: frame.select(*keep, *(F.expr(e).alias(f"__{c}") for c, e in columns.items()))
     words = docs.select(*keep, F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("__text")).select(
         *keep, "__text", F.expr(f"filter(split(__text, '{SPACE}+'), w -> w != '')").alias("__words"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bunna.llm.rows import passed_through
 from bunna.session import ensure_checkpoint_dir
 from bunna.sources.tables import read_table
 
@@ -32,6 +33,10 @@ LEAST_LABELS, DEVIATION = 10, 3.0
 PRIOR_WEIGHT, REJECTED = 5.0, 0.8
 
 
+#: Columns of the result, and two that the steps need.
+RESULTS = "host string, path string, rule string, verdict string, template string, purity double, ruled string, shape string"
+
+
 def split_url(url: Column) -> tuple[Column, Column]:
     """(host, path): host up to the first slash, question mark or hash, A-Z lower-cased; path up to ``?`` or ``#``.
 
@@ -99,7 +104,7 @@ def judge(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, url: str
     and without labelled examples a template is allowed.
     """
     host, path = split_url(F.col(f"`{url}`"))
-    keep = [F.col(f"`{c}`") for c in pages.columns if c != url]
+    keep = [F.col(f"`{f.name}`") for f in passed_through(pages, url, RESULTS)]
     rows = pages.select(*keep, host.alias("host"), path.alias("path"))
     rule, verdict = fitting_rule(F.col("host"), F.col("path"), rules)
     rows = rows.withColumns({"rule": rule, "ruled": verdict, "shape": segments(F.col("path"))})
