@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A request date: four-digit year, one- or two-digit month and day, nothing else.
-REQUEST_DATE_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
+REQUEST_DATE_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})\z"
 # A plain decimal number with an optional sign.
 DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 
@@ -64,7 +64,7 @@ def _decimal(text: Column) -> Column:
 
 
 #: Characters dropped from numbers: thousands commas and white space.
-_NUMBER_NOISE = ", \t\n\r\f\u000b"
+_NUMBER_NOISE = ", \t\n\r\f\u000b\u0085\u00a0\u2007\u2009\u202f\u3000"
 
 
 def parse_number(c: Column | str) -> Column:
@@ -77,7 +77,7 @@ def parse_number(c: Column | str) -> Column:
 
 def parse_percent(c: Column | str) -> Column:
     """'2.50%' or '2.5' -> 0.025: trim white space and '%' at both ends, divide by 100."""
-    text = F.regexp_replace(_as_col(c), r"^[\s%]+|[\s%]+$", "")
+    text = F.regexp_replace(_as_col(c), r"(?U)^[\s%]+|[\s%]+$", "")
     return _decimal(text) / F.lit(100.0)
 
 
@@ -91,7 +91,7 @@ def parse_whole_number(c: Column | str) -> Column:
 def is_blank(c: Column | str) -> Column:
     """True when the text is null or only white space."""
     c = _as_col(c)
-    return c.isNull() | (F.regexp_replace(c, r"\s", "") == F.lit(""))
+    return c.isNull() | (F.regexp_replace(c, r"(?U)\s", "") == F.lit(""))
 
 
 def null_first_key(*cols: Column) -> Column:

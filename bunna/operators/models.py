@@ -176,6 +176,14 @@ def space_rows(space: DataFrame) -> list[dict]:
     return [r.asDict() for r in space.orderBy("param").collect()]
 
 
+def numbers_if_all(choices: list[str]) -> list[float] | list[str]:
+    """The choices of a categorical dimension as numbers, or as text if any is not a number."""
+    try:
+        return [float(c) for c in choices]
+    except ValueError:
+        return list(choices)
+
+
 def draw_value(dim: dict, u: Column) -> Column:
     """Map a unit draw onto one search dimension."""
     kind = dim["kind"]
@@ -187,9 +195,9 @@ def draw_value(dim: dict, u: Column) -> Column:
         v = F.lit(float(math.ceil(float(low)))) + F.floor(u * F.lit(float(span)))
         return F.least(v, F.lit(float(math.floor(float(high)))))
     if kind == "categorical":
-        choices = list(dim.get("choices") or [])
+        choices = numbers_if_all(dim.get("choices") or [])
         idx = F.least(F.floor(u * F.lit(len(choices))).cast("int"), F.lit(len(choices) - 1))
-        return F.element_at(F.array(*[F.lit(c) for c in choices]), idx + 1).cast("double")
+        return F.element_at(F.array(*[F.lit(c) for c in choices]), idx + 1)
     raise ValueError(f"unknown search dimension kind {kind!r}")
 
 

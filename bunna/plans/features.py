@@ -140,23 +140,26 @@ def calendar_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_features(
     features: DataFrame, out_dir: str, labelled_dir: str, symbols: DataFrame | None = None
 ) -> None:
-    """Write features partitioned by symbol, replacing only the symbols present.
+    """Write features partitioned by symbol, replacing the store or only the given symbols.
 
-    Dynamic partition overwrite leaves every other symbol's stored features as
-    they are.  The labelled subset (rows with a mid price) is cut from the written
+    With ``symbols``, every other symbol's stored features stay as they are.  The labelled subset (rows with a mid price) is cut from the written
     table, so the feature pipeline runs once.  ``symbols`` names the symbols being
     written when only some are refreshed; only their labelled rows are rewritten.
     """
-    features.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    mode = "static" if symbols is None else "dynamic"
+    if symbols is not None:
+        # A row without a date replaces the stored rows of a symbol that has none any more.
+        features = features.unionByName(symbols.select("symbol").distinct(), allowMissingColumns=True)
+    features.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(
         "symbol"
     ).parquet(out_dir)
-    written = read_features(features.sparkSession, out_dir)
+    written = features.sparkSession.read.schema(FEATURE_SCHEMA).parquet(out_dir)
     if symbols is not None:
         written = written.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
     (
-        written.filter(F.col("mid_price").isNotNull())
+        written.filter(F.col("mid_price").isNotNull() | F.col("trade_date").isNull())
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", mode)
         .partitionBy("symbol")
         .parquet(labelled_dir)
     )
@@ -172,7 +175,9 @@ FEATURE_SCHEMA = T.StructType(
 
 def read_features(spark: SparkSession, path: str) -> DataFrame:
     """The stored feature table; symbols are read as text, never type-inferred."""
-    return spark.read.schema(FEATURE_SCHEMA).parquet(path).select(*FEATURE_COLUMNS)
+    return (
+        spark.read.schema(FEATURE_SCHEMA).parquet(path).filter(F.col("trade_date").isNotNull()).select(*FEATURE_COLUMNS)
+    )
 
 
 def build_features(

@@ -206,13 +206,20 @@ MODEL_COLUMNS = [
 ]
 
 
+MODEL_TABLE_SCHEMA = (
+    "status string, alpha double, l1_ratio double, intercept double, coefficients array<double>, "
+    "feature_names array<string>, cv_mse double, n_train bigint, n_dropped bigint, fingerprint string, symbol string"
+)
+
+
 def train_models(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, trials_dir: str | None = None
 ) -> DataFrame:
     """Tune, refit and save one model per modelled symbol; return the models table.
 
-    Symbols already in the models table are skipped, so a rerun after a stop only
-    trains the rest.  The labelled rows and the per-block statistics are
+    A saved model carries a fingerprint of the labelled rows and search space it was
+    trained on.  Symbols whose model has the present fingerprint are skipped, so a rerun
+    after a stop only trains the rest, and a changed history is trained again.  The labelled rows and the per-block statistics are
     checkpointed to the shared checkpoint folder, and trials are written before
     the refit reads them, so neither the feature pipeline nor the search runs
     twice.
@@ -220,14 +227,19 @@ def train_models(
     root = store_for(spark, data_dir)
     out_dir = out_dir or f"{root}/models"
     trials_dir = trials_dir or f"{root}/model_trials"
-    todo = modelled_symbols(spark, data_dir)
-    if path_exists(spark, out_dir):
-        done = spark.read.parquet(out_dir).select("symbol")
-        todo = todo.join(done, "symbol", "left_anti")
+    current = modelled_symbols(spark, data_dir)
     ensure_checkpoint_dir(spark)
     labelled = labelled_rows(
-        features_from_silver(silver(spark, data_dir).join(todo, "symbol", "left_semi")), todo
+        features_from_silver(silver(spark, data_dir).join(current, "symbol", "left_semi")), current
     ).checkpoint()
+    current = fingerprints(labelled, current, tables.tuning_space(spark, data_dir)).checkpoint()
+    todo = current
+    if path_exists(spark, out_dir):
+        todo = todo.join(saved_models(spark, out_dir), ["symbol", "fingerprint"], "left_anti")
+    todo = todo.select("symbol").checkpoint()
+    if not todo.take(1):
+        return saved_models(spark, out_dir).join(current, ["symbol", "fingerprint"], "left_semi").select(*MODEL_COLUMNS)
+    labelled = labelled.join(todo, "symbol", "left_semi")
     elig = eligibility(labelled, todo)
     stats = training_statistics(design_matrix(labelled), with_folds=True).checkpoint()
     fold_stats = stats.filter(F.col("fold") >= 0)
@@ -261,8 +273,25 @@ def train_models(
         "n_train",
         "n_dropped",
     )
-    models.write.mode("append").parquet(out_dir)
-    return spark.read.parquet(out_dir).select(*MODEL_COLUMNS)
+    models.join(current, "symbol").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "symbol"
+    ).parquet(out_dir)
+    return saved_models(spark, out_dir).join(current, ["symbol", "fingerprint"], "left_semi").select(*MODEL_COLUMNS)
+
+
+def fingerprints(labelled: DataFrame, symbols: DataFrame, space: DataFrame) -> DataFrame:
+    """(symbol, fingerprint) for each symbol: a digest of its labelled rows and of the search space."""
+    rows_hash = lambda df: F.sum(F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("null")) for c in df.columns]).cast("decimal(38,0)"))
+    space_hash = str(space.agg(rows_hash(space)).first()[0])
+    history = labelled.groupBy("symbol").agg(F.concat_ws("/", F.count(F.lit(1)), rows_hash(labelled)).alias("history"))
+    return symbols.join(history, "symbol", "left").select(
+        "symbol", F.concat_ws("/", F.lit("space"), F.lit(space_hash), "history").alias("fingerprint")
+    )
+
+
+def saved_models(spark: SparkSession, path: str) -> DataFrame:
+    """The stored models; symbols are read as text, never type-inferred."""
+    return spark.read.schema(MODEL_TABLE_SCHEMA).parquet(path)
 
 
 def model_backtest_april(spark: SparkSession, data_dir: str) -> DataFrame:

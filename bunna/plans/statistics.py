@@ -9,7 +9,7 @@ rows in one task.  Exact percentiles keep a value -> count map per group; the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bunna.functions.calendar import day_name
@@ -29,8 +29,8 @@ from bunna.plans.common import silver
 from bunna.session import store_for
 from bunna.sources import tables
 
-#: Bands with more rows than this are not broadcast for the range join.
-MAX_BROADCAST_BANDS = 10_000
+#: Zone of the largest double, where an open-ended volume band ends.
+LAST_ZONE = 1025
 #: Accuracy of the approximate percentile sketch: rank error at most n / 1000,
 #: a tenth of the 1% tolerance such reports allow, with small sketches per group.
 APPROX_ACCURACY = 1_000
@@ -120,28 +120,25 @@ def volume_by_warehouse_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _volume_zone(volume: Column) -> Column:
+    """Zone of a volume: 0 below one ton, then one zone for each doubling."""
+    return F.when(volume < 1, 0).otherwise(1 + F.floor(F.log2(volume))).cast("int")
+
+
 def assign_volume_band(silver_df: DataFrame, bands: DataFrame) -> DataFrame:
     """Attach the band with lower_ton <= volume_ton < upper_ton (null upper = open).
 
-    Bands are a small catalogue.  Its row count is checked before it is broadcast
-    for the range join; a larger band table is joined on an integer bucket of the
-    volume instead, so no side is ever broadcast unchecked.
+    Rows and bands meet in zones that double in width, so a band lies in few zones
+    however wide it is, and the join is an ordinary equi-join for any number of bands.
     """
-    b = bands.select("band", "lower_ton", "upper_ton")
-    v = silver_df.filter(F.col("volume_ton").isNotNull())
+    last = F.when(F.col("upper_ton").isNull(), LAST_ZONE).otherwise(_volume_zone(F.col("upper_ton")))
+    zones = F.sequence(_volume_zone(F.col("lower_ton")), F.greatest(last, _volume_zone(F.col("lower_ton"))))
+    b = bands.select("band", "lower_ton", "upper_ton", F.explode(zones).alias("_zone"))
     cond = (F.col("volume_ton") >= F.col("lower_ton")) & (
         F.col("upper_ton").isNull() | (F.col("volume_ton") < F.col("upper_ton"))
     )
-    if b.count() <= MAX_BROADCAST_BANDS:
-        return v.join(F.broadcast(b), cond, "inner")
-    # Bucketed equi-join: each band is listed under every unit bucket it covers,
-    # capped at the largest traded volume.
-    top = v.agg(F.max("volume_ton")).first()[0] or 0.0
-    hi = F.floor(F.coalesce(F.least(F.col("upper_ton"), F.lit(float(top))), F.lit(float(top))))
-    exploded = b.withColumn("_bucket", F.explode(F.sequence(F.floor("lower_ton"), hi)))
-    return v.withColumn("_bucket", F.floor("volume_ton")).join(exploded, "_bucket").filter(cond).drop(
-        "_bucket"
-    )
+    v = silver_df.filter(F.col("volume_ton").isNotNull()).withColumn("_zone", _volume_zone(F.col("volume_ton")))
+    return v.join(b, "_zone").filter(cond).drop("_zone")
 
 
 def gold_by_volume_band(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,6 +314,38 @@ def build_gold(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return g.select("dimension_set", *GOLD_KEYS, *[m[0] for m in GOLD_MEASURES])
 
 
+def gold_dimension_set(
+    spark: SparkSession, data_dir: str, dimension_set: str = "symbol_year", gold_dir: str | None = None
+) -> DataFrame:
+    """One dimension set of the written gold table, the way reports consume gold.
+
+    Only that set's partition is read.  ``gold_dir`` names a gold table written
+    earlier; without it gold is first written for the present report lines.
+    """
+    if gold_dir is None:
+        gold_dir = f"{store_for(spark, data_dir)}/gold"
+        build_gold(spark, data_dir, gold_dir)
+    g = spark.read.parquet(gold_dir).filter(F.col("dimension_set") == dimension_set)
+    return g.select("dimension_set", *GOLD_KEYS, *[m[0] for m in GOLD_MEASURES])
+
+
+def weekly_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opening, highest, lowest and closing price and the volume of each symbol and week.
+
+    Weeks start on Monday.  The first and last day that have an opening or closing price set it.
+    """
+    s = silver(spark, data_dir).withColumn("week_start", F.to_date(F.date_trunc("week", "trade_date")))
+    priced = lambda c: F.when(F.col(c).isNotNull(), F.col("trade_date"))
+    return s.groupBy("symbol", "week_start").agg(
+        F.min_by("opening_price", priced("opening_price")).alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("closing_price", priced("closing_price")).alias("close"),
+        zero_sum(F.col("volume_ton")).alias("volume_ton_sum"),
+        F.count(F.lit(1)).alias("n_days"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over views named like the input tables)
 # ---------------------------------------------------------------------------
@@ -472,3 +501,13 @@ def _gold_set_sql(keys: list[str]) -> str:
 
 
 BUILD_GOLD_SQL = SILVER_CTE_SQL + "\nUNION ALL\n".join(_gold_set_sql(s) for s in GOLD_SETS)
+
+WEEKLY_PRICE_BARS_SQL = f"""
+{SILVER_CTE_SQL}
+SELECT symbol, CAST(date_trunc('week', trade_date) AS DATE) AS week_start,
+       arg_min(opening_price, trade_date) FILTER (WHERE opening_price IS NOT NULL) AS open,
+       max(high) AS high, min(low) AS low,
+       arg_max(closing_price, trade_date) FILTER (WHERE closing_price IS NOT NULL) AS close,
+       COALESCE(sum(volume_ton), 0.0) AS volume_ton_sum, count(*) AS n_days
+FROM silver GROUP BY ALL
+"""

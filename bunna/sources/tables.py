@@ -19,20 +19,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+#: Optional session setting: number of partitions to deal the report tables into.
+SCAN_PARTITIONS_CONF = "bunna.scan.partitions"
+
+
 def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan over all task slots when its files give fewer splits than slots.
+    """Deal the rows of a scan into ``bunna.scan.partitions`` partitions, if that is set.
 
-    A table stored as one large row group is read by a single task, which then
-    also does all per-row parsing.  Only in that case the rows are dealt out
-    round-robin; a table of many files or row groups is left as it is, so large
-    inputs pay no extra shuffle.
+    It helps where a table lies in few large row groups, each of which is read by
+    one task.  By default a scan is left as it is and costs no shuffle.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    try:
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(slots) if splits < slots else df
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS_CONF, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
