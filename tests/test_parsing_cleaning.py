@@ -108,3 +108,23 @@ def test_copies_with_a_blank_cell_pick_the_complete_one(spark):
     for order in ([full, blank], [blank, full]):
         rows = _silver(spark, order).collect()
         assert rows[0]["volume_ton"] == 10.0
+
+
+def test_line_ends_and_no_break_spaces(spark):
+    from pyspark.sql import functions as F
+
+    from bunna.functions.parsing import is_blank, parse_number, parse_request_date
+
+    row = spark.range(1).select(
+        parse_request_date(F.lit("2018-4-3\n")).alias("ended"), parse_request_date(F.lit("2018-4-3")).alias("plain"),
+        parse_number(F.lit("1\u00a0230.5")).alias("number"), is_blank(F.lit("\u00a0 ")).alias("blank")).first()
+    assert row.ended is None and str(row.plain) == "2018-04-03"
+    assert row.number == 1230.5 and row.blank
+
+
+def test_text_categories_are_drawn_as_they_are(spark):
+    from bunna.operators.models import search_candidates_frame
+
+    dims = [{"param": "selection", "kind": "categorical", "choices": ["cyclic", "random"]}, {"param": "size", "kind": "categorical", "choices": ["1", "2.5"]}]
+    rows = search_candidates_frame(spark.createDataFrame([("S",)], "symbol string"), dims, n=40).collect()
+    assert {r.selection for r in rows} == {"cyclic", "random"} and {r.size for r in rows} == {1.0, 2.5}
