@@ -48,13 +48,13 @@ P = len(FEATURE_NAMES)
 # ---------------------------------------------------------------------------
 
 
-def labelled_rows(features: DataFrame, modelled: DataFrame) -> DataFrame:
-    """Feature rows of modelled symbols with a label inside the training range.
+def labelled_rows(features: DataFrame, modelled: DataFrame, end: dt.date = TRAIN_END) -> DataFrame:
+    """Feature rows of modelled symbols with a label from ``TRAIN_START`` to ``end``, both included.
 
     Adds ``complete``: all twenty features present.
     """
     f = features.join(modelled.select("symbol").distinct(), "symbol", "left_semi")
-    in_range = (F.col("trade_date") >= F.lit(TRAIN_START)) & (F.col("trade_date") <= F.lit(TRAIN_END))
+    in_range = (F.col("trade_date") >= F.lit(TRAIN_START)) & (F.col("trade_date") <= F.lit(end))
     return f.filter(F.col("mid_price").isNotNull() & in_range).withColumn(
         "complete", all_features_present()
     )
@@ -313,6 +313,52 @@ TRIAL_SCHEMA = (
 )
 
 
+WALK_COLUMNS = ["symbol", "month", "n_train", "n_test", "alpha", "l1_ratio", "model_mse", "baseline_mse"]
+WALK_SCHEMA = (
+    "symbol string, month date, n_train bigint, n_test bigint, alpha double, l1_ratio double, "
+    "model_mse double, baseline_mse double"
+)
+
+
+def walk_forward_task(grid: list[tuple[float, float]]):
+    """Task: predict each month of one symbol with a model chosen and fitted on earlier rows.
+
+    The task's rows are the symbol's training matrix, at most one row a calendar
+    day.  Months with up to ``MIN_TRAIN_ROWS`` earlier rows are left out.  The first
+    feature, the last earlier price, is the baseline.
+    """
+
+    def fits(x: np.ndarray, y: np.ndarray, penalties: list[tuple[float, float]]):
+        mean_x, mean_y = x.mean(0), y.mean()
+        xc, yc = x - mean_x, y - mean_y
+        g, c = xc.T @ xc / len(x), xc.T @ yc / len(x)
+        for alpha, l1_ratio in penalties:
+            b = enet_solve(g, c, alpha, l1_ratio)
+            yield lambda rows, b=b: mean_y + (rows - mean_x) @ b
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("trade_date")
+        x, y = np.array(pdf["features"].tolist(), dtype=float), pdf["label"].to_numpy(dtype=float)
+        months = pd.to_datetime(pdf["trade_date"]).to_numpy().astype("datetime64[M]")
+        first = np.flatnonzero(np.append(True, months[1:] != months[:-1]))
+        out = []
+        for start, end in zip(first, np.append(first[1:], len(y))):
+            if start <= MIN_TRAIN_ROWS:
+                continue
+            scores = np.zeros(len(grid))
+            for cut in range(start - N_FOLDS * TEST_SIZE, start, TEST_SIZE):
+                test = slice(cut, cut + TEST_SIZE)
+                scores += [np.mean((predict(x[test]) - y[test]) ** 2) for predict in fits(x[:cut], y[:cut], grid)]
+            _, chosen = min(zip(scores, grid))
+            predict = next(fits(x[:start], y[:start], [chosen]))
+            month = slice(start, end)
+            out.append((pdf["symbol"].iloc[0], months[start].astype(dt.date), start, end - start, *chosen,
+                        np.mean((predict(x[month]) - y[month]) ** 2), np.mean((x[month, 0] - y[month]) ** 2)))
+        return pd.DataFrame(out, columns=WALK_COLUMNS)
+
+    return run
+
+
 def _to_unit(value: float, dim: dict) -> float:
     lo, hi = float(dim["low"]), float(dim["high"])
     return 0.0 if hi == lo else (value - lo) / (hi - lo)

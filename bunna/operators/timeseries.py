@@ -13,6 +13,7 @@ that partitioning.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -137,9 +138,11 @@ def with_ewm_states(daily: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def expand_to_spine(daily: DataFrame, carry_ewm: bool = False) -> DataFrame:
+def expand_to_spine(daily: DataFrame, carry_ewm: bool = False, until: dt.date | None = None) -> DataFrame:
     """Every calendar day from each symbol's first to last silver row, with as-of trades.
 
+    With ``until``, a day after all rows, each symbol's calendar runs on to that day.
+
     Output columns: symbol, trade_date, traded, the spine values (null on days
     without a trade), and the no-fill as-of columns ``_last_date``, ``_last_mid``,
     ``_second_date``, ``_second_mid`` (the last and second-last trade strictly
@@ -155,7 +158,8 @@ def expand_to_spine(daily: DataFrame, carry_ewm: bool = False) -> DataFrame:
         F.lag("trade_date", 2).over(w).alias("_pp_date"),
         F.lag("mid_price", 2).over(w).alias("_pp_mid"),
     )
-    quiet_days = F.coalesce(F.datediff("_next", "trade_date") - F.lit(1), F.lit(0))
+    last_quiet_days = F.lit(0) if until is None else F.datediff(F.lit(until), "trade_date")
+    quiet_days = F.coalesce(F.datediff("_next", "trade_date") - F.lit(1), last_quiet_days)
     exploded = linked.select("*", F.explode(F.sequence(F.lit(0), quiet_days)).alias("_k"))
     traded = F.col("_k") == 0
     cols = [
@@ -248,13 +252,20 @@ def feature_frame(silver_df: DataFrame, backfill: bool = True) -> DataFrame:
     states = with_ewm_states(spine_input(silver_df))
     spine = expand_to_spine(states, carry_ewm=True)
     f = calendar_columns(rolling_columns(asof_columns(spine, backfill=backfill)))
-    as_double = {"lag_distance", "second_last_price_distance", "mid_price_count_30"}
-    return f.select(
-        "symbol",
-        "trade_date",
-        "mid_price",
-        *[F.col(c).cast("double").alias(c) if c in as_double else F.col(c) for c in FEATURE_NAMES],
-    )
+    return f.select("symbol", "trade_date", "mid_price", *[F.col(c).cast("double").alias(c) for c in FEATURE_NAMES])
+
+
+def coming_day_features(silver_df: DataFrame, day: dt.date) -> DataFrame:
+    """``symbol``, ``last_trade`` and the twenty features on ``day``, from the trades before it.
+
+    ``day`` needs no trade of its own: each symbol's calendar runs on from its last
+    trade.  Only the days that the trailing frame of ``day`` covers enter the windows.
+    """
+    states = with_ewm_states(spine_input(silver_df.where(F.col("trade_date") < F.lit(day))))
+    spine = expand_to_spine(states, carry_ewm=True, until=day)
+    recent = spine.where(F.col("trade_date") >= F.date_sub(F.lit(day), ROLLING_DAYS))
+    f = calendar_columns(rolling_columns(asof_columns(recent, backfill=False))).where(F.col("trade_date") == F.lit(day))
+    return f.select("symbol", F.col("_last_date").alias("last_trade"), *[F.col(c).cast("double").alias(c) for c in FEATURE_NAMES])
 
 
 def all_features_present(cols: list[str] | None = None) -> Column:

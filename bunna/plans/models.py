@@ -7,6 +7,7 @@ The feature work for models is restricted to modelled symbols before it starts
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,9 @@ from bunna.operators.models import (
     FINAL_FIT_SCHEMA,
     FIXED_FIT_SCHEMA,
     GRID_SCHEMA,
+    MIN_TRAIN_ROWS,
     TRIAL_SCHEMA,
+    WALK_SCHEMA,
     candidates_by_symbol,
     design_matrix,
     eligibility,
@@ -30,6 +33,7 @@ from bunna.operators.models import (
     space_rows,
     training_statistics,
     tune_task,
+    walk_forward_task,
 )
 from bunna.operators.timeseries import all_features_present
 from bunna.plans.common import silver
@@ -43,10 +47,15 @@ FIXED_L1_RATIO = 0.5
 #: The fixed 3 x 3 penalty grid.
 GRID_ALPHAS = [0.01, 1.0, 100.0]
 GRID_L1_RATIOS = [0.1, 0.5, 0.9]
+PENALTY_GRID = [(a, r) for a in GRID_ALPHAS for r in GRID_L1_RATIOS]
 #: Search budget: initial random candidates, then Bayesian trials up to N_TRIALS.
 N_INITIAL = 10
 N_TRIALS = 50
 SEARCH_SEED = 0
+#: Symbols trained between two saves; a stop costs at most the work on so many.
+SYMBOLS_PER_SAVE = 2000
+#: Last day of the month-by-month backtest.
+BACKTEST_END = dt.date(2018, 5, 10)
 
 
 def modelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,9 +151,8 @@ def one_feature_closed_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cv_mse_fixed_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validated MSE of the 3 x 3 penalty grid for every eligible modelled symbol."""
-    grid = [(a, r) for a in GRID_ALPHAS for r in GRID_L1_RATIOS]
     stats = _statistics(spark, data_dir, with_folds=True).filter(F.col("fold") >= 0)
-    return spread_by_symbol(stats).groupBy("symbol").applyInPandas(grid_task(grid), GRID_SCHEMA)
+    return spread_by_symbol(stats).groupBy("symbol").applyInPandas(grid_task(PENALTY_GRID), GRID_SCHEMA)
 
 
 def search_candidates(
@@ -219,10 +227,11 @@ def train_models(
 
     A saved model carries a fingerprint of the labelled rows and search space it was
     trained on.  Symbols whose model has the present fingerprint are skipped, so a rerun
-    after a stop only trains the rest, and a changed history is trained again.  The labelled rows and the per-block statistics are
-    checkpointed to the shared checkpoint folder, and trials are written before
-    the refit reads them, so neither the feature pipeline nor the search runs
-    twice.
+    after a stop only trains the rest, and a changed history is trained again.  Models
+    are saved after every ``SYMBOLS_PER_SAVE`` symbols or so.  The labelled rows and
+    the per-block statistics are checkpointed to the shared checkpoint folder, and
+    trials are written before the refit reads them, so neither the feature pipeline
+    nor the search runs twice.
     """
     root = store_for(spark, data_dir)
     out_dir = out_dir or f"{root}/models"
@@ -237,13 +246,23 @@ def train_models(
     if path_exists(spark, out_dir):
         todo = todo.join(saved_models(spark, out_dir), ["symbol", "fingerprint"], "left_anti")
     todo = todo.select("symbol").checkpoint()
-    if not todo.take(1):
-        return saved_models(spark, out_dir).join(current, ["symbol", "fingerprint"], "left_semi").select(*MODEL_COLUMNS)
-    labelled = labelled.join(todo, "symbol", "left_semi")
+    space = tables.tuning_space(spark, data_dir)
+    saves = math.ceil(todo.count() / SYMBOLS_PER_SAVE)
+    for i in range(saves):
+        part = todo.where(F.pmod(F.xxhash64("symbol"), F.lit(saves)) == i)
+        _train_and_save(labelled.join(part, "symbol", "left_semi"), current.join(part, "symbol", "left_semi"), space, out_dir, trials_dir)
+    if not path_exists(spark, out_dir):
+        return spark.createDataFrame([], MODEL_TABLE_SCHEMA).select(*MODEL_COLUMNS)
+    return saved_models(spark, out_dir).join(current, ["symbol", "fingerprint"], "left_semi").select(*MODEL_COLUMNS)
+
+
+def _train_and_save(labelled: DataFrame, todo: DataFrame, space: DataFrame, out_dir: str, trials_dir: str) -> None:
+    """Train the symbols of ``todo`` (symbol, fingerprint); replace their saved trials, then their models."""
+    spark = todo.sparkSession
     elig = eligibility(labelled, todo)
     stats = training_statistics(design_matrix(labelled), with_folds=True).checkpoint()
     fold_stats = stats.filter(F.col("fold") >= 0)
-    dims = space_rows(tables.tuning_space(spark, data_dir))
+    dims = space_rows(space)
     trials = run_search(fold_stats, todo, dims)
     # Trials are keyed by symbol: a rerun replaces the trials of the symbols it
     # retrains and leaves those of finished symbols alone.
@@ -273,10 +292,9 @@ def train_models(
         "n_train",
         "n_dropped",
     )
-    models.join(current, "symbol").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    models.join(todo, "symbol").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "symbol"
     ).parquet(out_dir)
-    return saved_models(spark, out_dir).join(current, ["symbol", "fingerprint"], "left_semi").select(*MODEL_COLUMNS)
 
 
 def fingerprints(labelled: DataFrame, symbols: DataFrame, space: DataFrame) -> DataFrame:
@@ -316,6 +334,21 @@ def model_backtest_april(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 
+def walk_forward_backtest(spark: SparkSession, data_dir: str, end: dt.date = BACKTEST_END) -> DataFrame:
+    """Error of each symbol's model month by month, chosen and fitted on earlier days only.
+
+    ``baseline_mse`` is the error of predicting the last earlier price.
+    """
+    rows = design_matrix(labelled_rows(modelled_features(spark, data_dir), modelled_symbols(spark, data_dir), end))
+    return walk_forward(rows.where(F.col("n") > MIN_TRAIN_ROWS))
+
+
+def walk_forward(matrix: DataFrame) -> DataFrame:
+    """The backtest over (symbol, trade_date, features, label) rows."""
+    rows = spread_by_symbol(matrix.select("symbol", "trade_date", "features", "label"))
+    return rows.groupBy("symbol").applyInPandas(walk_forward_task(PENALTY_GRID), WALK_SCHEMA)
+
+
 def model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tuned models' coefficients in long form, ranked by size within each model.
 

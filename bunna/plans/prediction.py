@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from bunna.functions.parsing import parse_request_date
 from bunna.operators.models import predict_column
-from bunna.operators.timeseries import FEATURE_NAMES, all_features_present
-from bunna.plans.features import modelled_symbols
+from bunna.operators.timeseries import FEATURE_NAMES, all_features_present, coming_day_features
+from bunna.plans.common import silver
+from bunna.plans.features import HISTORY_END, modelled_symbols, restrict_history
 from bunna.plans.models import (
     elastic_net_fixed_params,
     modelled_features,
@@ -154,6 +155,36 @@ def predict_mid_price(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def forecast_next_day(
+    spark: SparkSession, data_dir: str, day: dt.date = HISTORY_END, models: DataFrame | None = None,
+    silver_df: DataFrame | None = None,
+) -> DataFrame:
+    """Predicted mid price of every modelled symbol on ``day``, which has no report yet.
+
+    ``models`` and ``silver_df`` may pass stored tables; by default silver comes from
+    the report lines, and saved models are used as far as they are current.
+    """
+    modelled = modelled_symbols(spark, data_dir)
+    trades = restrict_history(silver_df if silver_df is not None else silver(spark, data_dir), end=day)
+    f = coming_day_features(trades.join(modelled, "symbol", "left_semi"), day)
+    models = models if models is not None else train_models(spark, data_dir)
+    saved = models.where(F.col("status") == "ok").select("symbol", "intercept", "coefficients")
+    j = modelled.join(f, "symbol", "left").join(saved, "symbol", "left")
+    values = F.array(*[F.col(c) for c in FEATURE_NAMES])
+    status = (
+        F.when(F.col("intercept").isNull(), "no_model")
+        .when(F.col("last_trade").isNull() | ~all_features_present(), "no_features")
+        .otherwise("ok")
+    )
+    return j.withColumn("status", status).select(
+        "symbol",
+        "last_trade",
+        "status",
+        F.when(F.col("status") == "ok", rounded_prediction(F.col("coefficients"), F.col("intercept"), values)).alias("value"),
+        F.when(F.col("last_trade").isNotNull(), F.map_from_arrays(F.array(*[F.lit(n) for n in FEATURE_NAMES]), values)).alias("features"),
+    )
+
+
 def payload_json(value: Column, feature_values: Column) -> Column:
     """The service payload: {"value": v, "features": [{name: x}, ...]} in feature order."""
     pairs = F.array(

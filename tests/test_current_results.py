@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from bunna.plans import features, models, prediction, statistics
@@ -34,6 +35,25 @@ def test_a_vanished_history_leaves_no_model_and_no_features(spark, tiny, tmp_pat
     assert features.build_features(spark, data).where(F.col("symbol") == gone).count() == 0
 
 
+def test_training_resumes_after_a_stop(spark, tiny, tmp_path, monkeypatch):
+    whole = {r.symbol: r for r in models.train_models(spark, tiny, f"{tmp_path}/a", f"{tmp_path}/a_trials").collect()}
+    train, parts = models._train_and_save, []
+
+    def stop_at_second(labelled, todo, *rest):
+        parts.append({r.symbol for r in todo.collect()})
+        if len(parts) == 2:
+            raise InterruptedError
+        train(labelled, todo, *rest)
+
+    monkeypatch.setattr(models, "SYMBOLS_PER_SAVE", len(whole) // 2)
+    monkeypatch.setattr(models, "_train_and_save", stop_at_second)
+    target = f"{tmp_path}/b", f"{tmp_path}/b_trials"
+    with pytest.raises(InterruptedError):
+        models.train_models(spark, tiny, *target)
+    assert {r.symbol: r for r in models.train_models(spark, tiny, *target).collect()} == whole
+    assert parts[0] and not parts[0] & set.union(*parts[2:])
+
+
 def test_volume_bands_of_any_width_and_number(spark):
     volumes = [None, -1.0, 0.0, 0.25, 0.99, 1.0, 1.99, 2.0, 7.75, 8.0, 1e6, 1e300]
     bands = [("open", 8.0, None), ("wide", 0.0, 1e9), ("below one", 0.25, 1.0), ("empty", 5.0, 5.0)] + [(f"n{i}", i / 4, (i + 1) / 4) for i in range(64)]
