@@ -164,19 +164,17 @@ def tie_break(lines: DataFrame) -> Column:
     return F.struct(*[F.col(c) for c in TIE_BREAK_COLUMNS if c in lines.columns])
 
 
+def winning_line(lines: DataFrame, columns: list[str] | None = None) -> Column:
+    """A struct whose maximum within a key is the winning line; its ``row`` holds ``columns`` without the key."""
+    payload = [c for c in columns or SILVER_COLUMNS if c not in SILVER_KEY]
+    return F.struct(winner_rank().alias("rank"), tie_break(lines).alias("tie"), F.struct(*payload).alias("row"))
+
+
 def pick_winners(lines: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per (symbol, trade_date): the winning line, with ``columns`` kept."""
     columns = columns or SILVER_COLUMNS
     payload = [c for c in columns if c not in SILVER_KEY]
-    best = lines.groupBy(*SILVER_KEY).agg(
-        F.max(
-            F.struct(
-                winner_rank().alias("rank"),
-                tie_break(lines).alias("tie"),
-                F.struct(*payload).alias("row"),
-            )
-        ).alias("w")
-    )
+    best = lines.groupBy(*SILVER_KEY).agg(F.max(winning_line(lines, columns)).alias("w"))
     return best.select(*SILVER_KEY, *[F.col(f"w.row.{c}").alias(c) for c in payload]).select(
         *columns
     )

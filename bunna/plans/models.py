@@ -241,12 +241,17 @@ def train_models(
     labelled = labelled_rows(
         features_from_silver(silver(spark, data_dir).join(current, "symbol", "left_semi")), current
     ).checkpoint()
-    current = fingerprints(labelled, current, tables.tuning_space(spark, data_dir)).checkpoint()
+    return train_labelled(labelled, current, tables.tuning_space(spark, data_dir), out_dir, trials_dir)
+
+
+def train_labelled(labelled: DataFrame, symbols: DataFrame, space: DataFrame, out_dir: str, trials_dir: str) -> DataFrame:
+    """The models of ``symbols`` over their labelled rows; those not saved yet are trained and saved."""
+    spark = labelled.sparkSession
+    current = fingerprints(labelled, symbols, space).checkpoint()
     todo = current
     if path_exists(spark, out_dir):
         todo = todo.join(saved_models(spark, out_dir), ["symbol", "fingerprint"], "left_anti")
     todo = todo.select("symbol").checkpoint()
-    space = tables.tuning_space(spark, data_dir)
     saves = math.ceil(todo.count() / SYMBOLS_PER_SAVE)
     for i in range(saves):
         part = todo.where(F.pmod(F.xxhash64("symbol"), F.lit(saves)) == i)
@@ -265,7 +270,9 @@ def _train_and_save(labelled: DataFrame, todo: DataFrame, space: DataFrame, out_
     dims = space_rows(space)
     trials = run_search(fold_stats, todo, dims)
     # Trials are keyed by symbol: a rerun replaces the trials of the symbols it
-    # retrains and leaves those of finished symbols alone.
+    # retrains and leaves those of finished symbols alone.  A row without a trial
+    # replaces those of a symbol whose history has become too short.
+    trials = trials.unionByName(elig.where(~F.col("eligible")).select("symbol"), allowMissingColumns=True)
     trials.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "symbol"
     ).parquet(trials_dir)

@@ -7,7 +7,10 @@ filters into the scan.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -19,6 +22,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def version(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A short digest of the tables' files: their paths, sizes and modification times."""
+    digest = hashlib.sha1()
+    for name in names:
+        file = F.struct("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+        files = read_table(spark, data_dir, name).select(F.xxhash64(file).alias("file")).distinct()
+        digest.update(str(files.agg(F.sum(F.col("file").cast("decimal(38,0)"))).first()[0]).encode())
+    return digest.hexdigest()[:10]
+
+
 #: Optional session setting: number of partitions to deal the report tables into.
 SCAN_PARTITIONS_CONF = "bunna.scan.partitions"
 
