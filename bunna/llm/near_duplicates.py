@@ -6,12 +6,13 @@ two texts with the probability of their weighted Jaccard similarity; texts that
 agree on a whole band of hashes are candidates, and every link is verified on the
 shingles themselves.
 
-Groups of copies can be of any size, so no step makes all pairs of a group.  Texts
-with equal shingles count as one.  Within a bucket, everyone is compared with its
-most central text, the one that shares most buckets with others: in a group of edited copies, that is the
-one closest to the original.  Texts still apart from their bucket then meet in
-narrower buckets, those of two bands at once, each with a leader of its own.  The
-comparisons therefore grow with the texts, not with the square of a group.
+Texts with equal shingles count as one.  Within a bucket, everyone is first compared
+with its most central text, the one that shares most buckets with others: in a group
+of edited copies, that is the one closest to the original.  Most of a group is linked
+by then.  Texts of one bucket that are still in different classes are compared with
+each other, so no link that a shared bucket offers is lost.  Only pairs that cannot be
+similar enough are left out: what a text shares with another is at most what it
+shares with the whole corpus.
 """
 
 from __future__ import annotations
@@ -20,11 +21,11 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunna.llm.components import connected_components
-from bunna.llm.hashtable import MappedTable, merged, packed_schema, save_shard, shard_count, shard_rows, shared_folder
+from bunna.llm.hashtable import MappedTable, merged, packed_schema, save_shard, shard_count, shard_of, shard_rows, shared_folder
 from bunna.llm.rows import row_key
 from bunna.llm.words import combine, mix, ngram_hashes, pieces, word_hashes
 from bunna.session import ensure_checkpoint_dir
@@ -35,6 +36,7 @@ SIMILARITY = 0.8
 #: Texts of similarity 0.8 share one of 8 bands of 3 hashes with probability 0.997.
 BANDS, BAND_HASHES = 8, 3
 BLOCK_BYTES = 6 << 20
+SUMS = ("number", "known", "weight", "known_weight")
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -104,7 +106,11 @@ def samples(keys: np.ndarray, weights: np.ndarray, starts: np.ndarray, which: in
 
 
 def signatures(docs: DataFrame, weigher: Callable) -> DataFrame:
-    """(key, content, bands) of each text with words; equal shingles give equal ``content``."""
+    """(key, content, number, known, weight, known_weight, bands) of each text with words.
+
+    Equal shingles give equal ``content``.  ``number`` and ``weight`` are those of all its
+    shingles, the known ones those of the shingles that other texts have as well.
+    """
 
     def sign(batches):
         weigh = weigher()
@@ -114,24 +120,35 @@ def signatures(docs: DataFrame, weigher: Callable) -> DataFrame:
                 full = np.flatnonzero(np.diff(offsets))
                 if not len(full):
                     continue
-                starts, weights = offsets[full], weigh(keys, counts).astype("f4")
+                starts, exact = offsets[full], weigh(keys, counts).astype("f8")
+                weights, known = exact.astype("f4"), exact < 2 * counts
+                sums = [np.add.reduceat(x, starts) for x in (np.ones(len(keys)), known.astype("f8"), exact, exact * known)]
                 hashes = [samples(keys, weights, starts, k).astype(np.uint64) for k in range(BANDS * BAND_HASHES)]
                 bands = [combine(np.full(len(full), b, np.uint64), *hashes[b::BANDS]) for b in range(BANDS)]
                 content = np.add.reduceat(mix(keys) * counts.astype(np.uint64), starts)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("key").slice(first, len(texts)).take(pa.array(full)), pa.array(content.view(np.int64)),
+                    batch.column("key").slice(first, len(texts)).take(pa.array(full)), pa.array(content.view(np.int64)), *map(pa.array, sums),
                     pa.FixedSizeListArray.from_arrays(pa.array(np.stack(bands, 1).ravel().view(np.int64)), BANDS).cast(pa.list_(pa.int64())),
-                ], names=["key", "content", "bands"])
+                ], names=["key", "content", *SUMS, "bands"])
 
-    return docs.select("key", "text").mapInArrow(sign, "key long, content long, bands array<long>")
+    return docs.select("key", "text").mapInArrow(sign, f"key long, content long, {' double, '.join(SUMS)} double, bands array<long>")
 
 
-def distances(pairs: DataFrame, docs: DataFrame, weigher: Callable) -> DataFrame:
-    """Add ``distance`` to the key pairs (a, b): one less their weighted or plain Jaccard similarity.
+def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
+    """Weighted or plain Jaccard similarity of two (sorted shingles, weights), whichever is larger.
 
-    The larger of the two counts.  In a large group of copies the common shingles weigh
-    little, and the weighted similarity alone would part texts that share four fifths of them.
+    In a large group of copies the common shingles weigh little, and the weighted
+    similarity alone would part texts that share four fifths of them.
     """
+    (ka, wa), (kb, wb) = a, b
+    at = np.minimum(np.searchsorted(ka, kb), len(ka) - 1)
+    same = ka[at] == kb
+    number, shared = np.count_nonzero(same), np.minimum(wa[at[same]], wb[same]).sum()
+    return max(number / (len(ka) + len(kb) - number), shared / (wa.sum() + wb.sum() - shared))
+
+
+def distances(pairs: DataFrame, docs: DataFrame, weigher: Callable) -> DataFrame:
+    """Add ``distance``, one less their similarity, to the key pairs (a, b)."""
     texts = docs.select("key", "text")
     both = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b"))
 
@@ -144,13 +161,8 @@ def distances(pairs: DataFrame, docs: DataFrame, weigher: Callable) -> DataFrame
                     keys, counts, offsets = shingles(texts)
                     sides.append((keys, weigh(keys, counts), offsets))
                 (ka, wa, oa), (kb, wb, ob) = sides
-                found = []
-                for i in range(len(left)):
-                    a, b = slice(oa[i], oa[i + 1]), slice(ob[i], ob[i + 1])
-                    _, x, y = np.intersect1d(ka[a], kb[b], assume_unique=True, return_indices=True)
-                    shared = np.minimum(wa[a][x], wb[b][y]).sum()
-                    plain = len(x) / (len(ka[a]) + len(kb[b]) - len(x))
-                    found.append(1 - max(plain, shared / (wa[a].sum() + wb[b].sum() - shared)))
+                found = [1 - similarity((ka[oa[i] : oa[i + 1]], wa[oa[i] : oa[i + 1]]), (kb[ob[i] : ob[i + 1]], wb[ob[i] : ob[i + 1]]))
+                         for i in range(len(left))]
                 rows = batch.slice(first, len(left))
                 yield pa.RecordBatch.from_arrays([rows.column("a"), rows.column("b"), pa.array(found, pa.float64())], names=["a", "b", "distance"])
 
@@ -163,6 +175,86 @@ def verified(members: DataFrame, docs: DataFrame, weigher: Callable) -> DataFram
     return distances(pairs, docs, weigher).where(F.col("distance") <= 1 - SIMILARITY).select("a", "b").checkpoint()
 
 
+def saved_shingles(texts: DataFrame, weigher: Callable, folder: str) -> Callable[[], Callable[[int], tuple[np.ndarray, np.ndarray]]]:
+    """Save the shingles of (key, text) rows; returns a maker of lookups from key to (shingles, weights) for tasks.
+
+    A text that is compared with many others is then stored once, not sent with each pair.
+    """
+    shards = shard_count(texts.sparkSession)
+
+    def cut(batches):
+        weigh = weigher()
+        for batch in batches:
+            for first, part in pieces(batch.column("text"), BLOCK_BYTES):
+                found, counts, offsets = shingles(part)
+                weights = weigh(found, counts).astype("f8")
+                own = batch.column("key").slice(first, len(part)).to_numpy().view(np.uint64)
+                packed = [pa.array([x[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])], pa.binary()) for x in (found, weights)]
+                yield pa.RecordBatch.from_arrays([pa.array(shard_of(own, shards).astype(np.int64)), pa.array(own.view(np.int64)), *packed],
+                                                 names=["shard", "key", "shingles", "weights"])
+
+    def save(shard, rows):
+        keys = rows["key"].to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        sets, weights = ([rows[name][int(i)].as_py() for i in order] for name in ("shingles", "weights"))
+        save_shard(folder, shard[0].as_py(), {
+            "keys": keys[order], "ends": np.cumsum([0, *(len(x) // 8 for x in sets)]),
+            "shingles": np.frombuffer(b"".join(sets), "u8"), "weights": np.frombuffer(b"".join(weights), "f8")})
+        return pa.table({"keys": pa.array([len(keys)], pa.int64())})
+
+    (texts.select("key", "text").mapInArrow(cut, "shard long, key long, shingles binary, weights binary")
+     .groupBy("shard").applyInArrow(save, "keys long").agg(F.sum("keys")).first())
+
+    def reader():
+        opened = {}
+
+        def find(key):
+            key = np.int64(key).view(np.uint64)
+            shard = int(shard_of(key, shards))
+            if shard not in opened:
+                opened[shard] = [np.load(f"{folder}/{shard}.{name}.npy", mmap_mode="r").view(np.ndarray) for name in ("keys", "ends", "shingles", "weights")]
+            keys, ends, sets, weights = opened[shard]
+            at = np.searchsorted(keys, key)
+            return sets[ends[at] : ends[at + 1]], weights[ends[at] : ends[at + 1]]
+
+        return find
+
+    return reader
+
+
+def possible(a: str, b: str) -> Column:
+    """Whether the texts with the sums in structs ``a`` and ``b`` can be similar enough for a link."""
+    most = lambda all, known: (lambda both: both / (F.col(f"{a}.{all}") + F.col(f"{b}.{all}") - both))(F.least(f"{a}.{known}", f"{b}.{known}"))
+    return F.greatest(most("number", "known"), most("weight", "known_weight")) >= SIMILARITY - 1e-6
+
+
+def links_across(members: DataFrame, found: DataFrame, docs: DataFrame, weigher: Callable) -> DataFrame:
+    """The links (a, b) between texts of one bucket that are in different components.
+
+    ``members`` has (bucket, key, sums), ``found`` the (node, component) known so far.  The
+    largest component of a bucket is not compared with itself, only with all others.
+    """
+    placed = members.join(found.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
+    largest = (placed.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket")
+               .agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("parts")).where("parts > 1"))
+    placed = placed.join(largest.drop("parts"), "bucket").checkpoint()
+    x, y = placed.where("component != largest").alias("x"), placed.alias("y")
+    once = (F.col("y.component") == F.col("y.largest")) | (F.col("x.key") < F.col("y.key"))
+    pairs = (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component")) & once & possible("x.sums", "y.sums"))
+             .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct())
+    spark = docs.sparkSession
+    texts = docs.join(placed.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])
+    reader = saved_shingles(texts, weigher, shared_folder(spark, "shingles"))
+
+    def compare(batches):
+        find = reader()
+        for batch in batches:
+            alike = [similarity(find(a), find(b)) >= SIMILARITY for a, b in zip(*(c.to_numpy() for c in batch.columns))]
+            yield batch.filter(pa.array(alike, pa.bool_()))
+
+    return pairs.repartition(shard_count(spark), "a", "b").mapInArrow(compare, "a long, b long").checkpoint()
+
+
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, id, class_id, keep) for each different row of (id, text).
 
@@ -176,25 +268,15 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     docs = docs.select(row_key(id, text).alias("key"), F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").alias("text"))
     weigher = document_frequencies(docs.select("text"), shared_folder(spark, "shingle_frequencies"))
     signed = signatures(docs, weigher).checkpoint()
-    alike = signed.groupBy("content").agg(F.min(F.struct("key", "bands")).alias("first"))
-    buckets = alike.select(F.col("first.key").alias("key"), F.posexplode("first.bands").alias("band", "bucket"))
+    alike = signed.groupBy("content").agg(F.min(F.struct("key", F.struct(*SUMS).alias("sums"), "bands")).alias("first"))
+    linkable = F.expr("greatest(first.sums.known / first.sums.number, first.sums.known_weight / first.sums.weight)") >= SIMILARITY - 1e-6
+    buckets = alike.where(linkable).select(F.col("first.key").alias("key"), "first.sums", F.posexplode("first.bands").alias("band", "bucket"))
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    crowded = buckets.join(sizes, "bucket").select("bucket", "key", "n").checkpoint()
+    crowded = buckets.join(sizes, "bucket").select("bucket", "key", "sums", "n").checkpoint()
     central = crowded.groupBy("key").agg(F.sum("n").alias("weight"))
     leaders = crowded.join(central, "key").groupBy("bucket").agg(F.max(F.struct("weight", "key"))["key"].alias("leader"))
-    members = crowded.join(leaders, "bucket").select("bucket", "key", "leader").checkpoint()
-    found = connected_components(verified(members, docs, weigher))
-
-    component = lambda side: found.select(F.col("node").alias(side), F.col("component").alias(f"{side}_component"))
-    differ = F.coalesce("key_component", "key") != F.coalesce("leader_component", "leader")
-    apart = members.join(component("key"), "key", "left").join(component("leader"), "leader", "left").where(differ)
-    crowd = members.join(apart.select("bucket").distinct(), "bucket", "left_semi").groupBy("key").agg(F.array_sort(F.collect_set("bucket")).alias("own"))
-    narrow = crowd.select("key", F.explode(F.expr(
-        "flatten(transform(own, (x, i) -> transform(slice(own, i + 2, size(own)), y -> xxhash64(x, y))))")).alias("bucket"))
-    heads = narrow.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("bucket", "key"), "key"))["key"].alias("leader"), F.count("*").alias("n")).where("n > 1")
-    again = (narrow.join(heads, "bucket").join(component("key"), "key", "left").join(component("leader"), "leader", "left")
-             .where(differ).select("key", "leader"))
-    late = verified(again, docs, weigher)
+    found = connected_components(verified(crowded.join(leaders, "bucket").select("key", "leader"), docs, weigher))
+    late = links_across(crowded.select("bucket", "key", "sums"), found, docs, weigher)
     if late.take(1):
         found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(late))
 

@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +46,16 @@ def test_near_copies_form_classes(spark):
     assert sum(r.keep for r in rows) == len({r.class_id for r in rows if r.class_id is not None}) + 1
 
 
+def test_copies_in_one_bucket_are_linked_whatever_leads_it(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BANDS", 1)
+    monkeypatch.setattr(near_duplicates, "samples", lambda keys, weights, starts, which: np.zeros(len(starts), np.int64))
+    rng = random.Random(12)
+    firsts = [passage(rng, 100) for _ in range(20)]
+    texts = [t for f in firsts for t in (" ".join(f), edited(rng, f, 1))]
+    rows = near_duplicates.near_duplicates(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in rows} == {k: k // 2 * 2 for k in range(len(texts))}
+
+
 def test_benchmark_items_are_found_whole_and_edited(spark):
     rng = random.Random(6)
     items = [passage(rng, n) for n in (12, 30, 60, 30)]
