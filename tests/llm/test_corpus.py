@@ -117,6 +117,18 @@ def test_classifier_keeps_text_like_the_trusted(spark):
     assert nothing.where("kept").count() == 320
 
 
+def test_small_languages_have_a_threshold_of_their_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(quality_classifier, "TRUSTED", 200)
+    rng = random.Random(3)
+    common, rare = passage(rng, 40), passage(rng, 3000)
+    docs = [(i, "en", " ".join(rng.choices(common, k=30))) for i in range(4000)] + [
+        (i, "is", " ".join(rng.choices(rare, k=30))) for i in range(4000, 4600)]
+    spark.createDataFrame(docs, "doc_id long, lang string, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.range(4600).selectExpr("id AS doc_id", "1 AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+    rejected = quality_classifier.classify_documents(spark, str(tmp_path)).where("NOT kept AND lang = 'is'")
+    assert rejected.count() < 10
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_stages_take_odd_and_no_rows(spark, tiny, odd, name, stage):
     docs = spark.read.parquet(f"{odd}/documents.parquet").limit(150)
