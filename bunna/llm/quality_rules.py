@@ -27,6 +27,8 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 #: Words of a window for finding repeated passages.
 WINDOW = 8
+#: Words of a block for counting different words: longer texts have no smaller share of them then.
+BLOCK = 200
 ROUNDS = 15
 
 #: Rule: (measure, good at or below, bad above); between the two the rule abstains.
@@ -37,7 +39,7 @@ RULES = {
     "signs": ("try_divide(n_signs, n_words)", 0.4, 0.8),
     "repeated_lines": ("try_divide(n_dup_lines, n_lines)", 0.1, 0.3),
     "repeated_passages": ("try_divide(n_repeat_words, n_words)", 0.05, 0.2),
-    "few_different_words": ("1 - try_divide(n_different_words, least(n_words, 200))", 0.6, 0.75),
+    "few_different_words": (f"1 - try_divide(n_different_words, least(n_words, {BLOCK}) * ceil(n_words / {BLOCK}))", 0.6, 0.75),
     "long_words": ("try_divide(word_chars, n_words)", 10, 15),
 }
 
@@ -68,7 +70,9 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         *keep, *rest,
         F.expr("size(__lines)").alias("__lines"),
         F.expr("size(__lines) - size(array_distinct(__lines))").alias("__dup_lines"),
-        F.expr("size(array_distinct(slice(__hashes, 1, 200)))").alias("__different"),
+        # The last block ends with the text and may overlap the one before, so all blocks are full.
+        F.expr(f"""aggregate(sequence(0, greatest(__words - 1, 0), {BLOCK}), 0, (sum, i) ->
+            sum + size(array_distinct(slice(__hashes, greatest(least(i, __words - {BLOCK}), 0) + 1, {BLOCK}))))""").alias("__different"),
         F.expr(f"transform(slice(__hashes, 1, greatest(__words - {WINDOW - 1}, 0)), (h, i) -> xxhash64(h, {following}))").alias("__windows"),
     )
     rest += ["__lines", "__dup_lines", "__different"]

@@ -56,6 +56,16 @@ def test_quality_measures_equal_brute_force(docs):
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == expected(r.copy), r.copy
 
 
+def test_different_words_are_counted_over_the_whole_text(spark):
+    rng = random.Random(8)
+    varied = [f"word{i}" for i in range(200)]
+    texts = [varied + rng.choices(varied[:5], k=1790), varied * 10, varied[:150], varied + varied[:1], []]
+    rows = quality_rules.measure(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "id long, text string"))
+    votes = rows.select("id", "n_different_words", quality_rules.vote("few_different_words").alias("vote")).orderBy("id").collect()
+    assert [r.vote for r in votes] == [-1, 1, 1, 1, 0]
+    assert [r.n_different_words for r in votes] == [245, 2000, 150, 400, 0]
+
+
 def test_quality_rules_reject_what_most_rules_find_bad(spark):
     rng = random.Random(5)
     plain = [" ".join("".join(rng.choices("etaoin", k=5)) for _ in range(80)) for _ in range(60)]
