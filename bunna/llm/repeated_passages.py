@@ -238,7 +238,7 @@ def _save_passages(docs: DataFrame, stretch_folder: str, folder: str, shards: in
                 known = table.find(s.whole)
                 run, found = s.passages(np.flatnonzero((known["differ"] == 1) & (known["owner"] == _owner(keys, s))))
                 found, times = sum_by_key(found, {"times": known["times"][run].astype("u4")})
-                yield shard_rows(found, {"times": np.minimum(times["times"], 2)}, shards)
+                yield shard_rows(found, {"times": np.minimum(times["times"], 2).astype("u4")}, shards)
 
     def save(key, rows):
         keys, values = merged(rows, PASSAGE)
