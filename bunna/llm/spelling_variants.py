@@ -8,12 +8,15 @@ only: the longer word deletes a symbol, the one with the lower symbol replaces i
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunna.llm.words import mix, pieces
@@ -25,30 +28,27 @@ SYMBOLS = 8
 #: Words of more letters are joined by a digest, as a row for each neighbour would repeat them too often.
 LONG_WORD = 40
 
-LETTERS = r"[A-Za-zÀ-ÿ]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+LETTERS = "A-Za-zÀ-ÿ"
+_RUN = re.compile(f"[{LETTERS}]+")
+#: A part of a long text that ends with a whole run of letters.
+_PART = re.compile(rf"[\s\S]{{1,1000000}}[{LETTERS}]*")
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = np.uint64(pow(_BASE, -1, 1 << 64))
 _LENGTH = np.uint64(0xD6E8FEB86659FD93)
 
 
-def letter_runs(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with a row for each maximal run of letters, as ``run``; A-Z are lower-cased, other letters kept."""
-    found = docs.select(
-        *(F.col(f"`{c}`") for c in docs.columns if c not in (text, "run")),
-        F.explode(F.regexp_extract_all(F.col(f"`{text}`"), F.lit(LETTERS), F.lit(0))).alias("run"))
-    return found.withColumn("run", F.when(F.col("run").rlike("[A-Z]"), F.translate("run", UPPER, LOWER)).otherwise(F.col("run")))
-
-
-def without_letter(word: Column, at: Column) -> Column:
-    """``word`` without the letter at place ``at``, counted from 0."""
-    return F.concat(F.substr(word, F.lit(1), at), F.substr(word, at + 2))
+def letter_runs(text: str) -> Counter:
+    """How often each maximal run of letters occurs in a text; A-Z are lower-cased, other letters kept."""
+    runs: Counter = Counter()
+    for part in _PART.finditer(text.encode().lower().decode()):
+        runs.update(_RUN.findall(part.group()))
+    return runs
 
 
 def word_counts(words: DataFrame, min_letters: int = 5, min_times: int = 3) -> DataFrame:
-    """``word`` and ``n``, how often it occurs, for the column ``word``; rare and short words are left out."""
-    return words.where(F.length("word") >= min_letters).groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= min_times)
+    """The sum of ``n`` for each ``word``; rare and short words are left out."""
+    return words.where(F.length("word") >= min_letters).groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_times)
 
 
 def neighbour_keys(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -146,17 +146,28 @@ def group_variants(vocabulary: DataFrame, times_more: int = 2) -> DataFrame:
     return formed.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
+def _with_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, texts in pieces(batch.column("text")):
+            counts: Counter = Counter()
+            for name, text in zip(batch.column("doc_id").slice(first, len(texts)).to_pylist(), texts.to_pylist()):
+                seed = crc32(f"{name or ''}:".encode())
+                for run, n in letter_runs(text or "").items():
+                    draw = crc32(run.encode(), seed)
+                    if draw % 97 == 0:
+                        run = run[: draw % len(run)] + run[draw % len(run) + 1 :]
+                    counts[run] += n
+            yield pa.RecordBatch.from_pydict({"word": pa.array(counts.keys(), pa.string()), "n": pa.array(counts.values(), pa.int64())})
+
+
 def document_words(docs: DataFrame) -> DataFrame:
-    """``word`` for every letter run of the documents, with one letter missing in about one of 97, as typing errors.
+    """``word`` and ``n``, how often it occurs, in parts to be summed, for the letter runs of the documents.
 
-    Which letter goes follows from the CRC-32 of ``doc_id:run``, so that every run of the
-    job sees the same errors.  A null id counts as an empty one; a null text has no words.
+    About one run in 97 misses a letter, as a typing error.  Which letter goes follows from the CRC-32 of
+    ``doc_id:run``, so that every run of the job sees the same errors.  A null id counts as an empty one; a null
+    text has no words.
     """
-    runs = letter_runs(docs.select("doc_id", "text"))
-    draw = F.crc32(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), F.col("run")))
-    runs = runs.select("run", draw.alias("draw"))
-    at = (F.col("draw") % F.length("run")).cast("int")
-    return runs.select(F.when(F.col("draw") % 97 == 0, without_letter(F.col("run"), at)).otherwise(F.col("run")).alias("word"))
+    return docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text").mapInArrow(_with_errors, "word string, n long")
 
 
 def document_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:

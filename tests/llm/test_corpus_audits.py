@@ -64,7 +64,10 @@ def test_document_words_and_their_errors(spark, tmp_path):
             at = draw % len(run)
             expected[run if draw % 97 else run[:at] + run[at + 1:]] += 1
     frame = spark.createDataFrame(docs, DOCS)
-    assert Counter(r.word for r in spelling_variants.document_words(frame).collect()) == expected
+    found = Counter()
+    for r in spelling_variants.document_words(frame).collect():
+        found[r.word] += r.n
+    assert found == expected
     frame.write.parquet(f"{tmp_path}/documents.parquet")
     counts = {w: n for w, n in expected.items() if len(w) >= 5 and n >= 3}
     found = spelling_variants.document_spelling_variants(spark, str(tmp_path)).collect()
