@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # A request date: four-digit year, one- or two-digit month and day, nothing else.
 REQUEST_DATE_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})\z"
 # A plain decimal number with an optional sign.
-DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 
 
 def _as_col(c: Column | str) -> Column:
@@ -27,8 +27,8 @@ def _calendar_date(year: Column, month: Column, day: Column) -> Column:
 
 #: Trade date forms: month first "M/D/YYYY", or "YYYY-M-D", each checked after an
 #: optional midnight time part " 00:00:00" is cut off.
-_MDY_FORM = r"^\d{1,2}/\d{1,2}/\d{4}$"
-_YMD_FORM = r"^\d{4}-\d{1,2}-\d{1,2}$"
+_MDY_FORM = r"^\d{1,2}/\d{1,2}/\d{4}\z"
+_YMD_FORM = r"^\d{4}-\d{1,2}-\d{1,2}\z"
 _MIDNIGHT = " 00:00:00"
 
 
@@ -60,11 +60,7 @@ def parse_request_date(c: Column | str) -> Column:
 
 
 def _decimal(text: Column) -> Column:
-    return F.when(text.rlike(DECIMAL_PATTERN), text.cast("double"))
-
-
-#: Characters dropped from numbers: thousands commas and white space.
-_NUMBER_NOISE = ", \t\n\r\f\u000b\u0085\u00a0\u2007\u2009\u202f\u3000"
+    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
 
 
 def parse_number(c: Column | str) -> Column:
@@ -72,7 +68,9 @@ def parse_number(c: Column | str) -> Column:
 
     '-', empty and unreadable text give null.
     """
-    return _decimal(F.translate(_as_col(c), _NUMBER_NOISE, ""))
+    # Most cells need no more than this; only the others are searched for rarer white space.
+    plain = F.translate(_as_col(c), ", ", "")
+    return F.coalesce(_decimal(plain), F.when(plain.rlike(r"(?U)\s"), _decimal(F.regexp_replace(plain, r"(?U)\s", ""))))
 
 
 def parse_percent(c: Column | str) -> Column:

@@ -14,13 +14,9 @@ that partitioning.
 from __future__ import annotations
 
 import datetime as dt
-import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from bunna.functions.calendar import cyclical_encodings
 
@@ -63,74 +59,75 @@ def by_symbol(order: Column | str = "trade_date") -> Window:
 
 
 # ---------------------------------------------------------------------------
-# Exponentially weighted statistics (sequential per symbol, in a pandas task)
+# Exponentially weighted statistics
 # ---------------------------------------------------------------------------
 
+#: State after a price for each smoothing factor: mean m, variance v, and u, one minus
+#: the sum of squared weights.
+_EWM_NUMBERS = [f"{x}_{sfx}" for sfx in EWM_ALPHAS for x in "mvu"]
+_EWM_TYPE = "struct<" + ",".join(f"{n}:double" for n in _EWM_NUMBERS) + ">"
 
-def ewm_walk(dates: np.ndarray, prices: np.ndarray, alpha: float):
-    """State before and after each row of one symbol's date-ordered series.
 
-    Only rows with a price update the state; weights decay across the calendar
-    days between prices and are renormalised at each price.  ``u`` is one minus
-    the sum of squared normalised weights, which gives the bias-corrected
-    deviation ``sqrt(v / u)`` without cancellation after long gaps.
+def _ewm_step(state: Column, row: Column) -> Column:
+    """The state after a row, which has the ``price`` and the share ``kept_*`` that older prices keep, or no price.
+
+    ``u`` gives the bias-corrected deviation ``sqrt(v / u)`` without cancellation after long gaps.
     """
-    n = len(prices)
-    out = np.full((4, n), np.nan)  # ema_before, estd_before, ema_after, estd_after
-    m = v = u = None
-    last_day = None
-    one_minus = 1.0 - alpha
-    for i in range(n):
-        if m is not None:
-            out[0, i] = m
-            out[1, i] = math.sqrt(v / u) if u > 0 else np.nan
-        x = prices[i]
-        if not np.isnan(x):
-            day = dates[i]
-            if m is None:
-                m, v, u = x, 0.0, 0.0
-            else:
-                d = one_minus ** float(day - last_day)
-                r = d / (d + alpha)
-                e = x - m
-                m = m + (1.0 - r) * e
-                v = r * (v + (1.0 - r) * e * e)
-                u = r * r * u + 2.0 * r * (1.0 - r)
-            last_day = day
-        if m is not None:
-            out[2, i] = m
-            out[3, i] = math.sqrt(v / u) if u > 0 else np.nan
-    return out
-
-
-def _ewm_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("trade_date", kind="stable").reset_index(drop=True)
-    days = (pd.to_datetime(pdf["trade_date"]).values.astype("datetime64[D]").astype(np.int64))
-    prices = pdf["mid_price"].astype("float64").to_numpy(na_value=np.nan)
-    for sfx, alpha in EWM_ALPHAS.items():
-        s = ewm_walk(days, prices, alpha)
-        pdf[f"_b_ema_{sfx}"] = s[0]
-        pdf[f"_b_estd_{sfx}"] = s[1]
-        pdf[f"_a_ema_{sfx}"] = s[2]
-        pdf[f"_a_estd_{sfx}"] = s[3]
-    return pdf
-
-
-def with_ewm_states(daily: DataFrame) -> DataFrame:
-    """Add the exponential state before and after each silver row of a symbol.
-
-    ``daily`` has one row per (symbol, trade_date).  The recurrence is sequential,
-    so each symbol's rows go to one pandas task (grouped by symbol); the group
-    holds at most one row per calendar day of the symbol's history.  Only the
-    columns the spine needs cross into Python.
+    fields = []
+    for sfx in EWM_ALPHAS:
+        r = row[f"kept_{sfx}"]
+        m, v, u = (state[f"{x}_{sfx}"] for x in "mvu")
+        moved = row["price"] - m
+        fields += [m + (1 - r) * moved, r * (v + (1 - r) * moved * moved), r * r * u + 2 * r * (1 - r)]
+    return F.when(row["price"].isNull(), state).otherwise(F.struct(*(f.alias(n) for f, n in zip(fields, _EWM_NUMBERS))))
+
+
+def ewm_values(state: Column, defined: Column, prefix: str = "") -> list[Column]:
+    """The mean and the deviation that a state stands for, null where they are undefined."""
+    return [c for sfx in EWM_ALPHAS for c in (
+        F.when(defined, state[f"m_{sfx}"]).alias(f"{prefix}ema_{sfx}"),
+        F.when(defined & (state[f"u_{sfx}"] > 0), F.sqrt(state[f"v_{sfx}"] / state[f"u_{sfx}"])).alias(f"{prefix}estd_{sfx}"))]
+
+
+def with_ewm_states(daily: DataFrame, saved: DataFrame | None = None) -> DataFrame:
+    """Add the exponential mean and deviation before and after each silver row of a symbol.
+
+    ``daily`` has one row per (symbol, trade_date).  Weights decay across the calendar days
+    between prices and are renormalised at each price.  The recurrence is sequential, so each
+    symbol's rows are folded in one array, which holds at most one row per calendar day of
+    its history.
+
+    ``state`` and ``state_day``, the day of its price, are the state after each row.  ``saved``
+    (symbol, state, state_day) lets its symbols go on from there, and keeps no others: prices up
+    to that day do not count again.  A null state is a start from nothing.
     """
-    cols = ["symbol", "trade_date", *SPINE_VALUES]
-    fields = list(daily.select(*cols).schema.fields)
-    for prefix in ("_b_", "_a_"):
-        for f in _EWM_FIELDS:
-            fields.append(T.StructField(prefix + f, T.DoubleType()))
-    schema = T.StructType(fields)
-    return daily.select(*cols).groupBy("symbol").applyInPandas(_ewm_group, schema)
+    nothing = F.struct(*(F.lit(0.0).alias(n) for n in _EWM_NUMBERS))
+    if saved is None:
+        daily = daily.select("symbol", "trade_date", *SPINE_VALUES, nothing.alias("start"), F.lit(None).cast("date").alias("start_day"))
+    else:
+        saved = saved.select("symbol", F.coalesce("state", nothing).alias("start"), F.col("state_day").alias("start_day"))
+        daily = daily.select("symbol", "trade_date", *SPINE_VALUES).join(saved, "symbol")
+    new = F.col("mid_price").isNotNull() & (F.col("start_day").isNull() | (F.col("trade_date") > F.col("start_day")))
+    day = F.when(new, F.col("trade_date"))
+    upto = by_symbol().rowsBetween(Window.unboundedPreceding, 0)
+    rows = daily.withColumns({
+        "price": F.when(new, F.col("mid_price")),
+        "day_before": F.coalesce(F.last(day, True).over(by_symbol().rowsBetween(Window.unboundedPreceding, -1)), F.col("start_day")),
+        "state_day": F.coalesce(F.last(day, True).over(upto), F.col("start_day")),
+    })
+    decayed = {sfx: F.pow(F.lit(1.0 - a), F.datediff("trade_date", "day_before")) for sfx, a in EWM_ALPHAS.items()}
+    kept = [F.coalesce(d / (d + F.lit(EWM_ALPHAS[sfx])), F.lit(0.0)).alias(f"kept_{sfx}") for sfx, d in decayed.items()]
+    row = F.struct("trade_date", *SPINE_VALUES, "price", "day_before", "state_day", *kept)
+    symbols = rows.groupBy("symbol").agg(F.sort_array(F.collect_list(row)).alias("rows"), F.first("start").alias("start"))
+    states = F.aggregate(
+        "rows", F.array(F.col("start").cast(_EWM_TYPE)),
+        lambda done, r: F.concat(done, F.transform(F.slice(done, -1, 1), lambda last: _ewm_step(last, r))))
+    both = F.arrays_zip(F.col("rows").alias("row"), F.slice("states", 1, F.size("rows")).alias("earlier"), F.slice("states", 2, F.size("rows")).alias("state"))
+    each = symbols.select("symbol", "rows", states.alias("states")).select("symbol", F.inline(both).alias("row", "earlier", "state")).select(
+        "symbol", "row.*", "earlier", "state")
+    return each.select(
+        "symbol", "trade_date", *SPINE_VALUES, *ewm_values(F.col("earlier"), F.col("day_before").isNotNull(), "_b_"),
+        *ewm_values(F.col("state"), F.col("state_day").isNotNull(), "_a_"), "state", "state_day")
 
 
 # ---------------------------------------------------------------------------
@@ -274,18 +271,3 @@ def all_features_present(cols: list[str] | None = None) -> Column:
     for c in cols:
         cond = cond & F.col(c).isNotNull()
     return cond
-
-
-def _ship_by_value() -> None:
-    """Send this module's task functions to Python workers by value.
-
-    Workers then need only pandas and NumPy, not this package on their path.
-    """
-    import sys
-
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-_ship_by_value()

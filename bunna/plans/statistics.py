@@ -16,6 +16,7 @@ from bunna.functions.calendar import day_name
 from bunna.operators.aggregates import (
     GOLD_KEYS,
     GOLD_MEASURES,
+    GOLD_SCHEMA,
     GOLD_SETS,
     aggregate_measures,
     exact_percentiles,
@@ -297,6 +298,11 @@ def gold_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold_by_sets(silver(spark, data_dir))
 
 
+def read_gold(spark: SparkSession, path: str) -> DataFrame:
+    """A written gold table; its set names are read as text, and a table without groups has no rows."""
+    return spark.read.schema(GOLD_SCHEMA).parquet(path)
+
+
 def build_gold(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write gold with one output folder per dimension set, and return it.
 
@@ -304,14 +310,8 @@ def build_gold(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     named by the set, and readers of one set prune the rest.
     """
     out_dir = out_dir or f"{store_for(spark, data_dir)}/gold"
-    (
-        gold_frame(spark, data_dir)
-        .write.mode("overwrite")
-        .partitionBy("dimension_set")
-        .parquet(out_dir)
-    )
-    g = spark.read.parquet(out_dir)
-    return g.select("dimension_set", *GOLD_KEYS, *[m[0] for m in GOLD_MEASURES])
+    gold_frame(spark, data_dir).write.mode("overwrite").partitionBy("dimension_set").parquet(out_dir)
+    return read_gold(spark, out_dir)
 
 
 def gold_dimension_set(
@@ -325,8 +325,7 @@ def gold_dimension_set(
     if gold_dir is None:
         gold_dir = f"{store_for(spark, data_dir)}/gold"
         build_gold(spark, data_dir, gold_dir)
-    g = spark.read.parquet(gold_dir).filter(F.col("dimension_set") == dimension_set)
-    return g.select("dimension_set", *GOLD_KEYS, *[m[0] for m in GOLD_MEASURES])
+    return read_gold(spark, gold_dir).filter(F.col("dimension_set") == dimension_set)
 
 
 def weekly_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,10 +75,10 @@ class LineChecks:
         kept = flagged.filter(~late | F.col("lag_days").isNull())
         # First arrival of each (source_file, source_row) among the kept lines.  Copies
         # that arrive together (a file loaded twice) are told apart by their values,
-        # smallest first, so the choice never depends on partitioning.
+        # smallest first and a missing volume last, so the choice never depends on partitioning.
         key = ["source_file", "source_row"]
         first = kept.groupBy(*key).agg(
-            F.min(F.struct("ingested_at", "symbol", "trade_date", "volume_ton")).alias("l")
+            F.min(F.struct("ingested_at", "symbol", "trade_date", F.isnull("volume_ton").alias("no_volume"), "volume_ton")).alias("l")
         )
         seen_dir = f"{self.root}/seen_keys"
         if path_exists(spark, seen_dir):
