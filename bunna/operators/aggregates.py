@@ -78,10 +78,11 @@ GOLD_SETS: list[list[str]] = [
     ["symbol", "year"],
 ]
 
-_KEY_TYPES = {"day_of_week": "string", "symbol": "string", "warehouse_name": "string"}
+#: Types of the keys that are not whole numbers.
+KEY_TYPES = {"day_of_week": "string", "symbol": "string", "warehouse_name": "string"}
 #: Columns of the gold table.
 GOLD_SCHEMA = ", ".join([
-    "dimension_set string", *(f"{k} {_KEY_TYPES.get(k, 'int')}" for k in GOLD_KEYS),
+    "dimension_set string", *(f"{k} {KEY_TYPES.get(k, 'int')}" for k in GOLD_KEYS),
     *(f"{name} {'long' if kind == 'count' else 'double'}" for name, kind, _ in GOLD_MEASURES)])
 
 _PERCENTILES = {"p25": 0.25, "p50": 0.5, "p100": 1.0}
@@ -196,7 +197,7 @@ def gold_by_sets(
     out = grouped.filter(keep).select(
         label.alias("dimension_set"),
         *[F.col(k) for k in GOLD_KEYS if k in keys],
-        *[F.lit(None).cast(_KEY_TYPES.get(k, "int")).alias(k) for k in GOLD_KEYS if k not in keys],
+        *[F.lit(None).cast(KEY_TYPES.get(k, "int")).alias(k) for k in GOLD_KEYS if k not in keys],
         *finish,
     )
     return out.select("dimension_set", *GOLD_KEYS, *[m[0] for m in measures])

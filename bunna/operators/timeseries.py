@@ -240,13 +240,15 @@ def daily_spine_frame(silver_df: DataFrame) -> DataFrame:
     return s.select("symbol", "trade_date", "traded", *SPINE_VALUES)
 
 
-def feature_frame(silver_df: DataFrame, backfill: bool = True) -> DataFrame:
+def feature_frame(silver_df: DataFrame, backfill: bool = True, saved: DataFrame | None = None) -> DataFrame:
     """All twenty features per symbol and calendar day (no date trimming).
 
+    ``saved`` lets the exponential statistics go on from a state, see ``with_ewm_states``.
+
     Columns: symbol, trade_date, mid_price, then ``FEATURE_NAMES`` in order, with
     the day counts as doubles.
     """
-    states = with_ewm_states(spine_input(silver_df))
+    states = with_ewm_states(spine_input(silver_df), saved)
     spine = expand_to_spine(states, carry_ewm=True)
     f = calendar_columns(rolling_columns(asof_columns(spine, backfill=backfill)))
     return f.select("symbol", "trade_date", "mid_price", *[F.col(c).cast("double").alias(c) for c in FEATURE_NAMES])
