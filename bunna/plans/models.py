@@ -12,7 +12,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bunna.operators.estimators import COMPARISON, Estimator, Fit, comparison_task, elastic_net, last_price, nearest_days, search_task
 from bunna.operators.models import (
+    ALL_ROWS,
     FEATURE_NAMES,
     FINAL_FIT_SCHEMA,
     FIXED_FIT_SCHEMA,
@@ -20,6 +22,7 @@ from bunna.operators.models import (
     MIN_TRAIN_ROWS,
     TRIAL_SCHEMA,
     WALK_SCHEMA,
+    block_statistics,
     candidates_by_symbol,
     design_matrix,
     eligibility,
@@ -200,6 +203,76 @@ def tune_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     return t.select("symbol", "trial", "alpha", "l1_ratio", "mse", "is_best")
 
 
+#: A search space that also holds a choice.
+MIXED_SPACE = [
+    {"param": "alpha", "kind": "real", "low": 1e-6, "high": 500.0},
+    {"param": "l1_ratio", "kind": "real", "low": 0.0, "high": 1.0},
+    {"param": "fit_intercept", "kind": "categorical", "choices": ["yes", "no"]},
+]
+
+
+def tune_mixed_space(spark: SparkSession, data_dir: str, space: list[dict] | None = None, fit: Fit = elastic_net) -> DataFrame:
+    """Fifty trials per eligible modelled symbol over real, integer and categorical settings of any estimator.
+
+    Each dimension of ``space`` is named after a setting of ``fit``.
+    """
+    space = space or MIXED_SPACE
+    kinds = {"real": "double", "integer": "long", "categorical": "string"}
+    settings = [f"`{d['param']}` {kinds[d['kind']]}" for d in space]
+    schema = ", ".join(["symbol string, trial int", *settings, "mse double, is_best boolean"])
+    return spread_by_symbol(_matrix(spark, data_dir)).groupBy("symbol").applyInPandas(search_task(space, fit, N_TRIALS, N_INITIAL, SEARCH_SEED), schema)
+
+
+#: Kinds of model that are compared by default, with their candidate settings.
+ESTIMATORS: list[Estimator] = [
+    ("elastic_net", elastic_net, [{"alpha": a, "l1_ratio": r} for a, r in PENALTY_GRID]),
+    ("nearest_days", nearest_days, [{"neighbours": n} for n in (5, 10, 20, 40)]),
+    ("last_price", last_price, [{}]),
+]
+
+
+def compare_estimators(spark: SparkSession, data_dir: str, estimators: list[Estimator] | None = None) -> DataFrame:
+    """Cross-validated error of each kind of model and setting for every eligible modelled symbol."""
+    scored = spread_by_symbol(_matrix(spark, data_dir)).groupBy("symbol").applyInPandas(comparison_task(estimators or ESTIMATORS), COMPARISON)
+    return scored.select("symbol", "estimator", "candidate", F.map_from_arrays("names", "numbers").alias("settings"), "cv_mse", "is_best")
+
+
+def fit_market(matrix: DataFrame, alpha: float = FIXED_ALPHA, l1_ratio: float = FIXED_L1_RATIO) -> DataFrame:
+    """One model over the rows of all symbols: ``intercept``, ``coefficients``, ``feature_names``, ``n_train``.
+
+    Only sums reach the solver, so the rows stay where they are.  They are taken around the
+    means, which keeps their digits.
+    """
+    centre = matrix.agg(F.avg("label"), *(F.avg(F.col("features")[i]) for i in range(len(FEATURE_NAMES)))).first()
+    mean_y, *mean_x = (float(v or 0.0) for v in centre)
+    x0 = F.array(*map(F.lit, mean_x))
+    shifted = matrix.select(
+        F.lit("market").alias("symbol"), F.lit(ALL_ROWS).alias("fold"), F.lit("all").alias("role"), x0.alias("x0"), F.lit(mean_y).alias("y0"),
+        F.zip_with("features", x0, lambda a, b: a - b).alias("xs"), (F.col("label") - F.lit(mean_y)).alias("ys"))
+    fitted = block_statistics(shifted).groupBy("symbol").applyInPandas(fixed_fit_task(alpha, l1_ratio), FIXED_FIT_SCHEMA)
+    return fitted.select("intercept", "coefficients", F.array(*map(F.lit, FEATURE_NAMES)).alias("feature_names"), "n_train")
+
+
+def train_market_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit and save one model over all symbols, and predict every April 2018 day that has all features.
+
+    ``own_rows`` is how much of the training history is the symbol's own.
+    """
+    ensure_checkpoint_dir(spark)
+    out_dir = out_dir or f"{store_for(spark, data_dir)}/market_model"
+    features = features_from_silver(silver(spark, data_dir)).checkpoint()
+    matrix = design_matrix(labelled_rows(features, features))
+    fit_market(matrix).write.mode("overwrite").parquet(out_dir)
+    model = spark.read.parquet(out_dir).first()
+    days = features.where(all_features_present() & F.col("trade_date").between(dt.date(2018, 4, 1), dt.date(2018, 4, 30)))
+    own = matrix.groupBy("symbol").agg(F.count("*").alias("own_rows"))
+    if model is None:
+        return days.limit(0).select("symbol", "trade_date", "mid_price", F.lit(0).cast("long").alias("own_rows"), F.lit(0.0).alias("prediction"))
+    predicted = predict_column(F.array(*map(F.lit, model.coefficients)), F.lit(model.intercept), F.array(*FEATURE_NAMES))
+    return days.join(own, "symbol", "left").select(
+        "symbol", "trade_date", "mid_price", F.coalesce("own_rows", F.lit(0)).alias("own_rows"), predicted.alias("prediction"))
+
+
 MODEL_COLUMNS = [
     "symbol",
     "status",

@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunna.functions.parsing import parse_request_date
+from bunna.operators.asof import asof_join
 from bunna.operators.models import predict_column
 from bunna.operators.timeseries import FEATURE_NAMES, all_features_present, coming_day_features
 from bunna.plans.common import silver
-from bunna.plans.features import HISTORY_END, modelled_symbols, restrict_history
+from bunna.plans.features import HISTORY_END, features_frame, modelled_symbols, restrict_history
 from bunna.plans.models import (
     elastic_net_fixed_params,
     modelled_features,
@@ -61,6 +62,20 @@ def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return v.select("request_id", "status", "target_day")
 
 
+def request_features_asof(spark: SparkSession, data_dir: str, features: DataFrame | None = None) -> DataFrame:
+    """The newest features of each request's symbol on or before the requested day, however old they are.
+
+    ``features`` may pass stored feature rows; else they are computed from the report lines.
+    """
+    features = features_frame(spark, data_dir) if features is None else features
+    requests = tables.prediction_requests(spark, data_dir).select("request_id", "symbol", parse_request_date("target_date").alias("target_day"))
+    found = asof_join(requests, features, "symbol", "target_day", "trade_date", "row")
+    values = F.create_map(*(x for c in FEATURE_NAMES for x in (F.lit(c), F.col(f"row.{c}"))))
+    return found.select(
+        "request_id", "target_day", F.col("row.trade_date").alias("feature_day"),
+        F.datediff("target_day", "row.trade_date").alias("age_days"), F.when(F.col("row").isNotNull(), values).alias("features"))
+
+
 def _feature_lookup(validated: DataFrame, features: DataFrame) -> DataFrame:
     """Left join of valid requests to their feature rows; adds ``has_row`` and ``complete``."""
     f = features.select(

@@ -12,7 +12,7 @@ from bunna.streaming.lines import LineChecks
 
 
 def test_cells_with_rare_white_space_do_not_stop_a_job(spark):
-    cells = ["12 ", "12 ", " 1,234.5 ", "1 2 3", "12\n", "12x", "-", "", None, "1e5", "١٢"]
+    cells = ["12\u2028", "12\u2003", "\u00a01,234.5 ", "1 2\t3", "12\n", "12x", "-", "", None, "1e5", "\u0661\u0662"]
     rows = spark.createDataFrame([(i, c) for i, c in enumerate(cells)], "i int, c string").select(
         "i", parse_number("c").alias("n"), parse_whole_number("c").alias("w"), parse_percent("c").alias("p"), parse_trade_date("c").alias("d"))
     found = {r.i: r for r in rows.collect()}
