@@ -181,21 +181,24 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
 
 
 def build_features(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, labelled_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, labelled_dir: str | None = None, silver_df: DataFrame | None = None
 ) -> DataFrame:
-    """Build and write the feature store for all symbols, and return it."""
+    """Build and write the feature store for all symbols, and return it.
+
+    ``silver_df`` may pass stored silver; else it is built from the report lines.
+    """
     root = store_for(spark, data_dir)
     out_dir = out_dir or f"{root}/features"
     labelled_dir = labelled_dir or f"{root}/features_labelled"
-    write_features(features_frame(spark, data_dir), out_dir, labelled_dir)
+    write_features(features_from_silver(silver(spark, data_dir) if silver_df is None else silver_df), out_dir, labelled_dir)
     return read_features(spark, out_dir)
 
 
 def features_for_date(
-    spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, features: DataFrame | None = None
 ) -> DataFrame:
-    """Every symbol's feature row on ``as_of``."""
-    f = features_frame(spark, data_dir).filter(F.col("trade_date") == F.lit(as_of))
+    """Every symbol's feature row on ``as_of``, from stored ``features`` or else from the report lines."""
+    f = (features_frame(spark, data_dir) if features is None else features).filter(F.col("trade_date") == F.lit(as_of))
     return f.select("symbol", "mid_price", *FEATURE_NAMES)
 
 

@@ -67,12 +67,14 @@ def modelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features_from_silver(s)
 
 
-def shared_modelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Modelled symbols' feature rows, computed once and checkpointed for reuse.
+def shared_modelled_features(spark: SparkSession, data_dir: str, features: DataFrame | None = None) -> DataFrame:
+    """Modelled symbols' rows of stored ``features``, or computed once and checkpointed for reuse.
 
-    Jobs that both fit models and look up features use this, so the feature
-    pipeline (with its Python step) runs once per job.
+    Jobs that both fit models and look up features use this, so the feature pipeline runs
+    at most once per job.
     """
+    if features is not None:
+        return features.join(modelled_symbols(spark, data_dir), "symbol", "left_semi")
     ensure_checkpoint_dir(spark)
     return modelled_features(spark, data_dir).checkpoint()
 
@@ -294,10 +296,12 @@ MODEL_TABLE_SCHEMA = (
 
 
 def train_models(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, trials_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, trials_dir: str | None = None, features: DataFrame | None = None
 ) -> DataFrame:
     """Tune, refit and save one model per modelled symbol; return the models table.
 
+    ``features`` may pass the stored feature rows; else they are computed from the report lines.
+
     A saved model carries a fingerprint of the labelled rows and search space it was
     trained on.  Symbols whose model has the present fingerprint are skipped, so a rerun
     after a stop only trains the rest, and a changed history is trained again.  Models
@@ -311,9 +315,7 @@ def train_models(
     trials_dir = trials_dir or f"{root}/model_trials"
     current = modelled_symbols(spark, data_dir)
     ensure_checkpoint_dir(spark)
-    labelled = labelled_rows(
-        features_from_silver(silver(spark, data_dir).join(current, "symbol", "left_semi")), current
-    ).checkpoint()
+    labelled = labelled_rows(modelled_features(spark, data_dir) if features is None else features, current).checkpoint()
     return train_labelled(labelled, current, tables.tuning_space(spark, data_dir), out_dir, trials_dir)
 
 
@@ -392,10 +394,11 @@ def saved_models(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MODEL_TABLE_SCHEMA).parquet(path)
 
 
-def model_backtest_april(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Error of each tuned model on April 2018 days, next to the last-price baseline."""
-    models = train_models(spark, data_dir).filter(F.col("status") == "ok")
-    f = modelled_features(spark, data_dir).filter(
+def model_backtest_april(spark: SparkSession, data_dir: str, features: DataFrame | None = None) -> DataFrame:
+    """Error of each tuned model on April 2018 days, next to the last-price baseline; ``features`` may be stored rows."""
+    features = shared_modelled_features(spark, data_dir, features)
+    models = train_models(spark, data_dir, features=features).filter(F.col("status") == "ok")
+    f = features.filter(
         (F.col("trade_date") >= F.lit(dt.date(2018, 4, 1)))
         & (F.col("trade_date") <= F.lit(dt.date(2018, 4, 30)))
         & F.col("mid_price").isNotNull()

@@ -21,7 +21,6 @@ from bunna.plans.common import silver
 from bunna.plans.features import HISTORY_END, features_frame, modelled_symbols, restrict_history
 from bunna.plans.models import (
     elastic_net_fixed_params,
-    modelled_features,
     shared_modelled_features,
     train_models,
 )
@@ -133,13 +132,17 @@ def score_requests_fixed_params(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def predict_mid_price(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Status, stored features and the tuned model's rounded prediction for each request."""
+def predict_mid_price(spark: SparkSession, data_dir: str, features: DataFrame | None = None) -> DataFrame:
+    """Status, stored features and the tuned model's rounded prediction for each request.
+
+    ``features`` may pass the stored feature rows; else they are computed from the report lines, once.
+    """
+    features = shared_modelled_features(spark, data_dir, features)
     validated = validate_requests(
         tables.prediction_requests(spark, data_dir), modelled_symbols(spark, data_dir)
     )
-    looked = _feature_lookup(validated, modelled_features(spark, data_dir))
-    models = train_models(spark, data_dir).select(
+    looked = _feature_lookup(validated, features)
+    models = train_models(spark, data_dir, features=features).select(
         "symbol",
         F.col("status").alias("_model_status"),
         F.col("intercept").alias("_b0"),

@@ -303,14 +303,16 @@ def read_gold(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(GOLD_SCHEMA).parquet(path)
 
 
-def build_gold(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_gold(spark: SparkSession, data_dir: str, out_dir: str | None = None, silver_df: DataFrame | None = None) -> DataFrame:
     """Write gold with one output folder per dimension set, and return it.
 
+    ``silver_df`` may pass stored silver; else it is built from the report lines.
+
     The table is partitioned by ``dimension_set`` so each set is its own output
     named by the set, and readers of one set prune the rest.
     """
     out_dir = out_dir or f"{store_for(spark, data_dir)}/gold"
-    gold_frame(spark, data_dir).write.mode("overwrite").partitionBy("dimension_set").parquet(out_dir)
+    gold_by_sets(silver(spark, data_dir) if silver_df is None else silver_df).write.mode("overwrite").partitionBy("dimension_set").parquet(out_dir)
     return read_gold(spark, out_dir)
 
 
