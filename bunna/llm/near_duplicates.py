@@ -9,15 +9,15 @@ shingles themselves.
 Texts with equal shingles count as one.  Within a bucket, everyone is first compared
 with its most central text, the one that shares most buckets with others: in a group
 of edited copies, that is the one closest to the original.  Most of a group is linked
-by then.  Texts of one bucket that are still in different classes are compared with
-each other, so no link that a shared bucket offers is lost.  Only pairs that cannot be
-similar enough are left out: what a text shares with another is at most what it
-shares with the whole corpus.
+by then.  Where a bucket still holds several classes, texts outside its largest class
+lead in turn and are compared with everyone, block by block, until one class is left
+or all of them have led.  So no link that a shared bucket offers is lost.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bunna.llm.components import connected_components
-from bunna.llm.hashtable import MappedTable, merged, packed_schema, save_shard, shard_count, shard_of, shard_rows, shared_folder
+from bunna.llm.hashtable import MappedTable, merged, packed_schema, save_shard, shard_count, shard_rows, shared_folder
 from bunna.llm.rows import row_key
 from bunna.llm.words import combine, mix, ngram_hashes, pieces, word_hashes
 from bunna.session import ensure_checkpoint_dir
@@ -36,7 +36,13 @@ SIMILARITY = 0.8
 #: Texts of similarity 0.8 share one of 8 bands of 3 hashes with probability 0.997.
 BANDS, BAND_HASHES = 8, 3
 BLOCK_BYTES = 6 << 20
-SUMS = ("number", "known", "weight", "known_weight")
+#: How much more a shingle of a single text weighs than one of every text.
+RARITY = 0.25
+#: Leaders and texts that one row compares, and leaders of a bucket in the first round after the central one.
+LEADERS, TEXTS, FIRST_ROUND = 64, 256, 64
+#: Shingles of leaders that a task holds at once; a longer text is held alone.
+HELD_SHINGLES = 4 << 20
+SAVED = np.dtype([("shingle", "u8"), ("weight", "f4")])
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -65,8 +71,10 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def document_frequencies(texts: DataFrame, folder: str) -> Callable[[], Callable[[np.ndarray, np.ndarray], np.ndarray]]:
     """Count in how many texts each shingle occurs; returns a maker of weight functions for tasks.
 
-    A weight is count * (1 + log(texts / frequency) / log(texts)): from one for
-    a shingle of every text to two for one of a single text.  Only shingles of two texts or more are stored.
+    A weight is count * (1 + RARITY * log(texts / frequency) / log(texts)): from one for a
+    shingle of every text to 1 + RARITY for one of a single text.  The range is narrow
+    because the passages of a large group of copies are common in the corpus: if they
+    weighed little, small edits would part the group.  Only shingles of two texts or more are stored.
     """
     shards = shard_count(texts.sparkSession)
 
@@ -87,7 +95,7 @@ def document_frequencies(texts: DataFrame, folder: str) -> Callable[[], Callable
 
     def weigher():
         table = MappedTable(folder, shards, {"texts": np.float32(1)})
-        return lambda keys, counts: counts * (2 - np.log(table.find(keys)["texts"]) / np.log(total))
+        return lambda keys, counts: counts * (1 + RARITY * (1 - np.log(table.find(keys)["texts"]) / np.log(total)))
 
     return weigher
 
@@ -105,154 +113,130 @@ def samples(keys: np.ndarray, weights: np.ndarray, starts: np.ndarray, which: in
     return np.rint(np.minimum.reduceat(log_c - r * (step - shift + 1), starts) * 4096).astype(np.int64)
 
 
-def signatures(docs: DataFrame, weigher: Callable) -> DataFrame:
-    """(key, content, number, known, weight, known_weight, bands) of each text with words.
+def signatures(docs: DataFrame, weigher: Callable, folder: str) -> DataFrame:
+    """(key, content, weight, file, start, size, bands) of each text with words.
 
-    Equal shingles give equal ``content``.  ``number`` and ``weight`` are those of all its
-    shingles, the known ones those of the shingles that other texts have as well.
+    Equal shingles give equal ``content``.  Texts that can have a link also get ``bands``,
+    and their shingles that occur in other texts are saved: ``size`` of them
+    from number ``start`` of ``file``.  A retried task writes a new file, which its rows name.
     """
 
     def sign(batches):
-        weigh = weigher()
-        for batch in batches:
-            for first, texts in pieces(batch.column("text"), BLOCK_BYTES):
-                keys, counts, offsets = shingles(texts)
-                full = np.flatnonzero(np.diff(offsets))
-                if not len(full):
-                    continue
-                starts, exact = offsets[full], weigh(keys, counts).astype("f8")
-                weights, known = exact.astype("f4"), exact < 2 * counts
-                sums = [np.add.reduceat(x, starts) for x in (np.ones(len(keys)), known.astype("f8"), exact, exact * known)]
-                hashes = [samples(keys, weights, starts, k).astype(np.uint64) for k in range(BANDS * BAND_HASHES)]
-                bands = [combine(np.full(len(full), b, np.uint64), *hashes[b::BANDS]) for b in range(BANDS)]
-                content = np.add.reduceat(mix(keys) * counts.astype(np.uint64), starts)
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("key").slice(first, len(texts)).take(pa.array(full)), pa.array(content.view(np.int64)), *map(pa.array, sums),
-                    pa.FixedSizeListArray.from_arrays(pa.array(np.stack(bands, 1).ravel().view(np.int64)), BANDS).cast(pa.list_(pa.int64())),
-                ], names=["key", "content", *SUMS, "bands"])
-
-    return docs.select("key", "text").mapInArrow(sign, f"key long, content long, {' double, '.join(SUMS)} double, bands array<long>")
-
-
-def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
-    """Weighted or plain Jaccard similarity of two (sorted shingles, weights), whichever is larger.
-
-    In a large group of copies the common shingles weigh little, and the weighted
-    similarity alone would part texts that share four fifths of them.
-    """
-    (ka, wa), (kb, wb) = a, b
-    at = np.minimum(np.searchsorted(ka, kb), len(ka) - 1)
-    same = ka[at] == kb
-    number, shared = np.count_nonzero(same), np.minimum(wa[at[same]], wb[same]).sum()
-    return max(number / (len(ka) + len(kb) - number), shared / (wa.sum() + wb.sum() - shared))
-
-
-def distances(pairs: DataFrame, docs: DataFrame, weigher: Callable) -> DataFrame:
-    """Add ``distance``, one less their similarity, to the key pairs (a, b)."""
-    texts = docs.select("key", "text")
-    both = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b"))
-
-    def compare(batches):
-        weigh = weigher()
-        for batch in batches:
-            for first, left in pieces(batch.column("text_a"), BLOCK_BYTES):
-                sides = []
-                for texts in (left, batch.column("text_b").slice(first, len(left))):
+        weigh, file, saved = weigher(), uuid.uuid4().hex, 0
+        with open(f"{folder}/{file}", "wb") as out:
+            for batch in batches:
+                for first, texts in pieces(batch.column("text"), BLOCK_BYTES):
                     keys, counts, offsets = shingles(texts)
-                    sides.append((keys, weigh(keys, counts), offsets))
-                (ka, wa, oa), (kb, wb, ob) = sides
-                found = [1 - similarity((ka[oa[i] : oa[i + 1]], wa[oa[i] : oa[i + 1]]), (kb[ob[i] : ob[i + 1]], wb[ob[i] : ob[i + 1]]))
-                         for i in range(len(left))]
-                rows = batch.slice(first, len(left))
-                yield pa.RecordBatch.from_arrays([rows.column("a"), rows.column("b"), pa.array(found, pa.float64())], names=["a", "b", "distance"])
-
-    return both.mapInArrow(compare, "a long, b long, distance double")
-
-
-def verified(members: DataFrame, docs: DataFrame, weigher: Callable) -> DataFrame:
-    """The links (a, b) among pairs of (key, leader)."""
-    pairs = members.where("key != leader").select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct()
-    return distances(pairs, docs, weigher).where(F.col("distance") <= 1 - SIMILARITY).select("a", "b").checkpoint()
-
-
-def saved_shingles(texts: DataFrame, weigher: Callable, folder: str) -> Callable[[], Callable[[int], tuple[np.ndarray, np.ndarray]]]:
-    """Save the shingles of (key, text) rows; returns a maker of lookups from key to (shingles, weights) for tasks.
-
-    A text that is compared with many others is then stored once, not sent with each pair.
+                    full = np.flatnonzero(np.diff(offsets))
+                    if not len(full):
+                        continue
+                    starts, weights = offsets[full], weigh(keys, counts)
+                    known = weights < (1 + RARITY) * counts * (1 - 1e-9)
+                    total, shared = np.add.reduceat(weights, starts), np.add.reduceat(weights * known, starts)
+                    # What a text shares with another is at most what it shares with the whole corpus.
+                    linkable = shared >= (SIMILARITY - 1e-6) * total
+                    keep = known & np.repeat(linkable, np.diff(offsets)[full])
+                    rows = np.empty(np.count_nonzero(keep), SAVED)
+                    rows["shingle"], rows["weight"] = keys[keep], weights[keep]
+                    out.write(rows.tobytes())
+                    sizes = np.add.reduceat(keep.astype(np.int64), starts)
+                    at, saved = saved + np.cumsum(sizes) - sizes, saved + len(rows)
+                    narrow = weights.astype("f4")
+                    hashes = [samples(keys, narrow, starts, k).astype(np.uint64) for k in range(BANDS * BAND_HASHES)]
+                    bands = np.stack([combine(np.full(len(full), b, np.uint64), *hashes[b::BANDS]) for b in range(BANDS)], 1)
+                    content = np.add.reduceat(mix(keys) * counts.astype(np.uint64), starts)
+                    yield pa.RecordBatch.from_arrays([
+                        batch.column("key").slice(first, len(texts)).take(pa.array(full)), pa.array(content.view(np.int64)),
+                        pa.array(total), pa.array([file] * len(full)), pa.array(at), pa.array(sizes),
+                        pa.array([b if may else None for b, may in zip(bands.view(np.int64), linkable)], pa.list_(pa.int64())),
+                    ], names=["key", "content", "weight", "file", "start", "size", "bands"])
+
+    return docs.select("key", "text").mapInArrow(
+        sign, "key long, content long, weight double, file string, start long, size long, bands array<long>")
+
+
+def similarities(leaders: list[np.ndarray], leader_weights: np.ndarray, texts: Iterator[tuple[np.ndarray, float]]) -> Iterator[np.ndarray]:
+    """For each (saved shingles, weight) of ``texts`` its weighted Jaccard similarity to every leader."""
+    every = np.concatenate(leaders)
+    owner = np.repeat(np.arange(len(leaders)), [len(x) for x in leaders])
+    order = np.argsort(every["shingle"])
+    shingle, weight, owner = every["shingle"][order], every["weight"][order], owner[order]
+    for own, total in texts:
+        low, high = (np.searchsorted(shingle, own["shingle"], side) for side in ("left", "right"))
+        times = high - low
+        at = np.arange(times.sum()) + np.repeat(low - np.cumsum(times) + times, times)
+        shared = np.bincount(owner[at], np.minimum(weight[at], np.repeat(own["weight"], times)), len(leaders))
+        yield shared / (total + leader_weights - shared)
+
+
+def links(tiles: DataFrame, folder: str) -> DataFrame:
+    """The different pairs (a, b) of components that a link joins.
+
+    A row of ``tiles`` has an array of ``leaders`` and one of ``texts``, each with
+    component, weight and where its shingles are; all of one are compared with all of the other.
     """
-    shards = shard_count(texts.sparkSession)
-
-    def cut(batches):
-        weigh = weigher()
-        for batch in batches:
-            for first, part in pieces(batch.column("text"), BLOCK_BYTES):
-                found, counts, offsets = shingles(part)
-                weights = weigh(found, counts).astype("f8")
-                own = batch.column("key").slice(first, len(part)).to_numpy().view(np.uint64)
-                packed = [pa.array([x[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])], pa.binary()) for x in (found, weights)]
-                yield pa.RecordBatch.from_arrays([pa.array(shard_of(own, shards).astype(np.int64)), pa.array(own.view(np.int64)), *packed],
-                                                 names=["shard", "key", "shingles", "weights"])
-
-    def save(shard, rows):
-        keys = rows["key"].to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        sets, weights = ([rows[name][int(i)].as_py() for i in order] for name in ("shingles", "weights"))
-        save_shard(folder, shard[0].as_py(), {
-            "keys": keys[order], "ends": np.cumsum([0, *(len(x) // 8 for x in sets)]),
-            "shingles": np.frombuffer(b"".join(sets), "u8"), "weights": np.frombuffer(b"".join(weights), "f8")})
-        return pa.table({"keys": pa.array([len(keys)], pa.int64())})
-
-    (texts.select("key", "text").mapInArrow(cut, "shard long, key long, shingles binary, weights binary")
-     .groupBy("shard").applyInArrow(save, "keys long").agg(F.sum("keys")).first())
-
-    def reader():
-        opened = {}
-
-        def find(key):
-            key = np.int64(key).view(np.uint64)
-            shard = int(shard_of(key, shards))
-            if shard not in opened:
-                opened[shard] = [np.load(f"{folder}/{shard}.{name}.npy", mmap_mode="r").view(np.ndarray) for name in ("keys", "ends", "shingles", "weights")]
-            keys, ends, sets, weights = opened[shard]
-            at = np.searchsorted(keys, key)
-            return sets[ends[at] : ends[at + 1]], weights[ends[at] : ends[at + 1]]
-
-        return find
-
-    return reader
-
-
-def possible(a: str, b: str) -> Column:
-    """Whether the texts with the sums in structs ``a`` and ``b`` can be similar enough for a link."""
-    most = lambda all, known: (lambda both: both / (F.col(f"{a}.{all}") + F.col(f"{b}.{all}") - both))(F.least(f"{a}.{known}", f"{b}.{known}"))
-    return F.greatest(most("number", "known"), most("weight", "known_weight")) >= SIMILARITY - 1e-6
-
-
-def links_across(members: DataFrame, found: DataFrame, docs: DataFrame, weigher: Callable) -> DataFrame:
-    """The links (a, b) between texts of one bucket that are in different components.
-
-    ``members`` has (bucket, key, sums), ``found`` the (node, component) known so far.  The
-    largest component of a bucket is not compared with itself, only with all others.
-    """
-    placed = members.join(found.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
-    largest = (placed.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket")
-               .agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.count("*").alias("parts")).where("parts > 1"))
-    placed = placed.join(largest.drop("parts"), "bucket").checkpoint()
-    x, y = placed.where("component != largest").alias("x"), placed.alias("y")
-    once = (F.col("y.component") == F.col("y.largest")) | (F.col("x.key") < F.col("y.key"))
-    pairs = (x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component")) & once & possible("x.sums", "y.sums"))
-             .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct())
-    spark = docs.sparkSession
-    texts = docs.join(placed.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])
-    reader = saved_shingles(texts, weigher, shared_folder(spark, "shingles"))
+    read = lambda t: np.fromfile(f"{folder}/{t['file']}", SAVED, t["size"], offset=t["start"] * SAVED.itemsize)
 
     def compare(batches):
-        find = reader()
         for batch in batches:
-            alike = [similarity(find(a), find(b)) >= SIMILARITY for a, b in zip(*(c.to_numpy() for c in batch.columns))]
-            yield batch.filter(pa.array(alike, pa.bool_()))
-
-    return pairs.repartition(shard_count(spark), "a", "b").mapInArrow(compare, "a long, b long").checkpoint()
+            found = set()
+            for leaders, texts in zip(*(batch.column(c) for c in ("leaders", "texts"))):
+                leaders, texts = leaders.as_py(), texts.as_py()
+                held = np.cumsum([x["size"] for x in leaders]) // HELD_SHINGLES
+                for part in np.split(np.array(leaders, object), np.flatnonzero(np.diff(held)) + 1):
+                    components = np.array([x["component"] for x in part])
+                    alike = similarities([read(x) for x in part], np.array([x["weight"] for x in part]), ((read(t), t["weight"]) for t in texts))
+                    for text, similarity in zip(texts, alike):
+                        found.update((text["component"], int(c)) for c in components[similarity >= SIMILARITY - 1e-6] if c != text["component"])
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
+
+    found = tiles.select("leaders", "texts").mapInArrow(compare, "a long, b long")
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def in_blocks(members: DataFrame, name: str, count: Column, size: int) -> DataFrame:
+    """The members of each bucket in arrays of about ``size``, where ``count`` is how many it has."""
+    block = F.pmod(F.xxhash64("key", F.lit("block")), F.ceil(count / size)).alias(f"{name}_block")
+    return members.groupBy("bucket", block).agg(F.collect_list(F.struct("component", "weight", "file", "start", "size")).alias(name))
+
+
+def tiled(members: DataFrame, leaders: DataFrame, parts: int) -> DataFrame:
+    """Rows for ``links`` that bring all ``members`` of a bucket together with its blocks of ``leaders``."""
+    texts = in_blocks(members, "texts", F.col("members"), TEXTS)
+    return texts.join(leaders, "bucket").repartition(parts, "bucket", "texts_block", "leaders_block")
+
+
+def moved(rows: DataFrame, joined: DataFrame) -> DataFrame:
+    """``rows`` with the component that theirs has become part of."""
+    names = joined.select(F.col("node").alias("component"), F.col("component").alias("into"))
+    return rows.join(names, "component", "left").withColumn("component", F.coalesce("into", "component")).drop("into")
+
+
+def linked_in_buckets(members: DataFrame, folder: str) -> DataFrame:
+    """(node, component) of every text that shares a bucket (bucket, key, weight, file, start, size, members)."""
+    parts = shard_count(members.sparkSession)
+    central = members.groupBy("key").agg(F.sum("members").alias("near"))
+    leads = members.join(central, "key").groupBy("bucket").agg(F.max(F.struct("near", "key", "weight", "file", "start", "size")).alias("l"))
+    members = members.withColumn("component", F.col("key"))
+    first = leads.select("bucket", F.lit(0).alias("leaders_block"),
+                         F.array(F.struct(F.col("l.key").alias("component"), "l.weight", "l.file", "l.start", "l.size")).alias("leaders"))
+    joined = connected_components(links(tiled(members, first, parts), folder))
+    found = moved(members.select("key", "component").distinct(), joined).checkpoint()
+    members, most = moved(members, joined), FIRST_ROUND
+    while True:
+        sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket").agg(
+            F.max(F.struct("n", "component")).alias("largest"), F.sum("n").alias("all"), F.count("*").alias("classes"))
+        apart = sizes.where("classes > 1").select("bucket", F.col("largest.component").alias("largest"), (F.col("all") - F.col("largest.n")).alias("apart"))
+        members = members.join(apart, "bucket").checkpoint()
+        if members.isEmpty():
+            return found.withColumnRenamed("key", "node")
+        # About ``most`` texts of each bucket lead, drawn by hash; all do where no more are apart.
+        drawn = F.pmod(F.xxhash64("key", F.lit(most)), F.lit(1 << 30)) < F.lit(most) / F.col("apart") * (1 << 30)
+        leaders = in_blocks(members.where("component != largest").where(drawn), "leaders", F.least("apart", F.lit(most)), LEADERS)
+        joined = connected_components(links(tiled(members, leaders, parts), folder))
+        found = moved(found, joined).checkpoint()
+        members = moved(members.where(F.col("apart") > most).drop("largest", "apart"), joined)
+        most *= 16
 
 
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -267,18 +251,12 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text") ->
     ensure_checkpoint_dir(spark)
     docs = docs.select(row_key(id, text).alias("key"), F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").alias("text"))
     weigher = document_frequencies(docs.select("text"), shared_folder(spark, "shingle_frequencies"))
-    signed = signatures(docs, weigher).checkpoint()
-    alike = signed.groupBy("content").agg(F.min(F.struct("key", F.struct(*SUMS).alias("sums"), "bands")).alias("first"))
-    linkable = F.expr("greatest(first.sums.known / first.sums.number, first.sums.known_weight / first.sums.weight)") >= SIMILARITY - 1e-6
-    buckets = alike.where(linkable).select(F.col("first.key").alias("key"), "first.sums", F.posexplode("first.bands").alias("band", "bucket"))
-    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    crowded = buckets.join(sizes, "bucket").select("bucket", "key", "sums", "n").checkpoint()
-    central = crowded.groupBy("key").agg(F.sum("n").alias("weight"))
-    leaders = crowded.join(central, "key").groupBy("bucket").agg(F.max(F.struct("weight", "key"))["key"].alias("leader"))
-    found = connected_components(verified(crowded.join(leaders, "bucket").select("key", "leader"), docs, weigher))
-    late = links_across(crowded.select("bucket", "key", "sums"), found, docs, weigher)
-    if late.take(1):
-        found = connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(late))
+    folder = shared_folder(spark, "shingles")
+    signed = signatures(docs, weigher, folder).checkpoint()
+    alike = signed.groupBy("content").agg(F.min(F.struct("key", "weight", "file", "start", "size", "bands")).alias("first"))
+    buckets = alike.select("first.*").select("key", "weight", "file", "start", "size", F.explode("bands").alias("bucket"))
+    crowded = buckets.join(buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"), "bucket").checkpoint()
+    found = linked_in_buckets(crowded, folder)
 
     copies = signed.join(alike.select("content", F.col("first.key").alias("node")), "content").select("key", "node").distinct()
     classes = copies.join(found, "node", "left").select("key", F.coalesce("component", "node").alias("component"))
