@@ -1,15 +1,19 @@
 """Find documents that contain benchmark items, also edited or paraphrased ones.
 
-Four-word sequences of the items that are rare among the items are seeds.  Seeds
-found in a document join it to the items that own them; where two or more fall on
-nearby diagonals, the passage around them is aligned with the item word by word.
+Four-word sequences of the items that are rare among the items are seeds; a stretch
+without one, as in a passage that many items quote, gives its rarest.  Seeds found in
+a document join it to the items that own them; wherever two or more fall on nearby
+diagonals, the passage around them is aligned with the item word by word.
 Case and punctuation are ignored.
 """
 
 from __future__ import annotations
 
+from itertools import islice
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +25,8 @@ from bunna.session import ensure_checkpoint_dir
 from bunna.sources.tables import read_table
 
 SEED_WORDS = 4
-#: Different items that may share a seed; an item of common sequences keeps its rarest ones.
-RARE_ITEMS, KEPT_SEEDS = 10, 8
+#: Different items that may share a rare seed, and the places of an item of which at least one is a seed.
+RARE_ITEMS, STRETCH = 10, 4
 #: Seeds on nearby diagonals that make a passage a candidate.
 LEAST_SEEDS = 2
 #: Diagonals that count as near, and words looked at around the seeds.
@@ -53,9 +57,10 @@ def rare_seeds(items: DataFrame) -> DataFrame:
     """(item, seed, item_place): the sequences by which each item is looked for."""
     every = sequences(items).groupBy("key", "seed").agg(F.min("place").alias("item_place"))
     counted = every.join(every.groupBy("seed").agg(F.count("*").alias("items")), "seed")
-    rarest = counted.groupBy("key").agg(F.slice(F.array_sort(F.collect_list(F.struct("items", "seed"))), 1, KEPT_SEEDS).alias("rarest"))
-    kept = F.exists("rarest", lambda r: r["seed"] == F.col("seed"))
-    return counted.join(rarest, "key").where((F.col("items") <= RARE_ITEMS) | kept).select(F.col("key").alias("item"), "seed", "item_place")
+    stretch = F.floor(F.col("item_place") / STRETCH).alias("stretch")
+    rarest = counted.groupBy("key", stretch).agg(F.min(F.struct("items", "seed"))["seed"].alias("rarest"))
+    return (counted.withColumn("stretch", stretch).join(rarest, ["key", "stretch"])
+            .where((F.col("items") <= RARE_ITEMS) | (F.col("seed") == F.col("rarest"))).select(F.col("key").alias("item"), "seed", "item_place"))
 
 
 def seeds_in(docs: DataFrame, seeds: DataFrame, folder: str) -> DataFrame:
@@ -89,38 +94,41 @@ def seeds_in(docs: DataFrame, seeds: DataFrame, folder: str) -> DataFrame:
 
 
 def candidates(hits: DataFrame, seeds: DataFrame) -> DataFrame:
-    """(key, item, start, width): for each document and item the passage with most seeds."""
+    """(key, item, zones): for each document and item the (start, width) of all passages with enough seeds."""
     near = (hits.join(seeds, "seed").withColumn("diagonal", F.col("place") - F.col("item_place"))
             .withColumn("zone", F.explode(F.array(F.floor(F.col("diagonal") / NEAR), F.floor(F.col("diagonal") / NEAR) + 1))))
     zones = near.groupBy("key", "item", "zone").agg(
         F.count("*").alias("seeds"), F.min("diagonal").alias("start"), (F.max("diagonal") - F.min("diagonal")).alias("width"))
-    best = zones.where(F.col("seeds") >= LEAST_SEEDS).groupBy("key", "item").agg(F.max(F.struct("seeds", -F.col("start"), "width")).alias("best"))
-    return best.select("key", "item", (-F.col("best.col2")).alias("start"), F.col("best.width").alias("width"))
+    # A passage whose seeds all lie in the overlap of two zones comes once.
+    return zones.where(F.col("seeds") >= LEAST_SEEDS).groupBy("key", "item").agg(F.collect_set(F.struct("start", "width")).alias("zones"))
 
 
 def aligned(passages: DataFrame) -> DataFrame:
-    """(key, item, similarity, first_word, last_word) for rows of (key, item, start, width, text, item_text)."""
+    """(key, item, similarity, first_word, last_word) for rows of (key, item, zones, text, item_text).
+
+    Of the passages of a document that are like an item, the most similar counts, then the first.
+    """
+    def pairs(rows):
+        """(row, first word, item, passage) for every zone."""
+        for i in range(len(rows)):
+            words, item = (word_hashes(rows.column(c).slice(i, 1), lower=True, punctuation=False)[0] for c in ("text", "item_text"))
+            for zone in rows.column("zones")[i].as_py():
+                first = max(0, zone["start"] - NEAR // 2)
+                yield i, first, item, words[first : zone["start"] + zone["width"] + len(item) + NEAR // 2]
+
     def score(batches):
         for batch in batches:
-            for first in range(0, len(batch), PAIRS_AT_ONCE):
-                rows = batch.slice(first, PAIRS_AT_ONCE)
-                items, item_ends = word_hashes(rows.column("item_text"), lower=True, punctuation=False)
-                items = np.split(items, item_ends[1:-1])
-                starts, parts = [], []
-                spans = zip(rows.column("start").to_numpy(), rows.column("width").to_numpy(), items)
-                for i, (start, width, item) in enumerate(spans):
-                    words, _ = word_hashes(rows.column("text").slice(i, 1), lower=True, punctuation=False)
-                    starts.append(max(0, start - NEAR // 2))
-                    parts.append(words[starts[-1] : start + width + len(item) + NEAR // 2])
-                found = align(items, parts)
-                yield pa.RecordBatch.from_arrays([
-                    rows.column("key"), rows.column("item"),
-                    pa.array([f[0] / (MATCH * len(i)) for f, i in zip(found, items)], pa.float64()),
-                    pa.array([s + f[3] for s, f in zip(starts, found)], pa.int64()),
-                    pa.array([s + f[4] - 1 for s, f in zip(starts, found)], pa.int64()),
-                ], names=["key", "item", "similarity", "first_word", "last_word"])
-
-    return passages.select("key", "item", "start", "width", "text", "item_text").mapInArrow(
+            best, every = {}, pairs(batch)
+            while some := list(islice(every, PAIRS_AT_ONCE)):
+                rows, firsts, items, parts = zip(*some)
+                for i, first, item, found in zip(rows, firsts, items, align(list(items), list(parts))):
+                    place = (found[0] / (MATCH * len(item)), -(first + found[3]), first + found[4] - 1)
+                    best[i] = max(best.get(i, place), place)
+            similarity, first, last = (pa.array([best[i][k] for i in range(len(batch))], t) for k, t in enumerate((pa.float64(), pa.int64(), pa.int64())))
+            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("item"), similarity, pc.negate(first), last],
+                                             names=["key", "item", "similarity", "first_word", "last_word"])
+
+    return passages.select("key", "item", "zones", "text", "item_text").mapInArrow(
         score, "key long, item long, similarity double, first_word long, last_word long")
 
 

@@ -69,6 +69,26 @@ def test_benchmark_items_are_found_whole_and_edited(spark):
     assert next(r for r in rows if (r.key, r.item) == (2, 2)).first_word == 200
 
 
+def test_passages_that_many_items_share_are_found(spark):
+    rng = random.Random(7)
+    shared = passage(rng, 150)
+    items = [" ".join(shared + passage(rng, 15)) for _ in range(12)]
+    docs = spark.createDataFrame([(0, " ".join(passage(rng, 40) + shared)), (1, " ".join(passage(rng, 200)))], "key long, text string")
+    rows = decontamination.contaminated(docs, spark.createDataFrame([*enumerate(items)], "key long, text string")).collect()
+    assert {(r.key, r.item) for r in rows} == {(0, i) for i in range(12)}
+    assert all((r.first_word, r.last_word) == (40, 189) for r in rows)
+
+
+def test_an_excerpt_does_not_hide_an_edited_copy(spark):
+    rng = random.Random(9)
+    item = passage(rng, 36)
+    copy = [w if i % 5 else "changed" for i, w in enumerate(item)]
+    text = " ".join(item[:12] + passage(rng, 300) + copy)
+    rows = decontamination.contaminated(spark.createDataFrame([(0, text)], "key long, text string"),
+                                        spark.createDataFrame([(5, " ".join(item))], "key long, text string")).collect()
+    assert [(r.key, r.item) for r in rows] == [(0, 5)] and rows[0].first_word > 300
+
+
 def test_language_is_learned_in_its_family(spark):
     rng = random.Random(8)
     usual = {"en": ["the", "thing", "with", "ough"], "de": ["der", "schaft", "ung", "über"], "fr": ["eaux", "très", "oir", "être"], "es": ["ción", "los", "año", "iendo"]}
