@@ -11,7 +11,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bunna.llm.words import pieces
@@ -29,10 +29,9 @@ FAMILIES = {
 }
 UNKNOWN = "und"
 FEATURES = 2048
-#: Texts of each language, about, that the machines are fitted to.
-SAMPLE = 1000
-#: Languages that can be learned, the most frequent ones.
-LANGUAGES = 500
+#: Different texts that the machines are fitted to at most: of each language, and of all together.
+#: With very many languages, each still has ``LEAST_SAMPLE``.
+SAMPLE, ALL_SAMPLES, LEAST_SAMPLE = 1000, 20_000, 20
 
 
 def letter_counts(texts: pa.Array) -> np.ndarray:
@@ -98,12 +97,19 @@ def choose(x: np.ndarray, choice: tuple[list[str], np.ndarray]) -> tuple[np.ndar
 def train(labelled: DataFrame) -> dict:
     """Fit the machines to rows of (text, lang); rows without a text or language are left out.
 
-    About ``SAMPLE`` texts of each language are used, picked by a hash of the text.
+    Copies of a text count once.  Of each language, the ``SAMPLE`` texts of least hash are used, or fewer
+    where the languages would together exceed ``ALL_SAMPLES``.  Every language is learned.
     """
-    known = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = labelled.where("lang IS NOT NULL").groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(LANGUAGES)
-    share = (F.abs(F.xxhash64("text") % 1_000_000) + 0.5) / 1e6
-    some = known.join(F.broadcast(counts), "lang").where(share * F.col("n") < SAMPLE).select("lang", "text")
+    known = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text", F.xxhash64("text").alias("key"))
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct("key").alias("n")).collect()
+    if not sizes:
+        return {"families": None}
+    each = max(LEAST_SAMPLE, min(SAMPLE, ALL_SAMPLES // len(sizes)))
+    sizes = labelled.sparkSession.createDataFrame(sizes, "lang string, n long")
+    share = (F.abs(F.col("key") % 1_000_000) + 0.5) / 1e6
+    likely = known.join(F.broadcast(sizes), "lang").where(share * F.col("n") < 1.5 * each + 20).dropDuplicates(["lang", "key"])
+    order = Window.partitionBy("lang").orderBy(F.abs(F.col("key") % 1_000_000), "key")
+    some = likely.withColumn("place", F.row_number().over(order)).where(F.col("place") <= each).select("lang", "text")
 
     def features(batches):
         for batch in batches:
@@ -112,8 +118,6 @@ def train(labelled: DataFrame) -> dict:
                     [batch.column(0).slice(first, len(part)), pa.array([x.tobytes() for x in letter_counts(part)], pa.binary())], names=["lang", "x"])
 
     rows = some.mapInArrow(features, "lang string, x binary").toPandas()
-    if not len(rows):
-        return {"families": None}
     x = np.frombuffer(b"".join(rows["x"]), "f4").reshape(-1, FEATURES)
     langs = rows["lang"].to_numpy(str)
     family_of = {lang: family for family, members in FAMILIES.items() for lang in members}

@@ -100,6 +100,20 @@ def test_language_is_learned_in_its_family(spark):
     assert all(r.lang_pred == r.right and 0 <= r.score <= 1 for r in rows)
 
 
+def test_language_sample_counts_copies_once_and_is_bounded(spark, monkeypatch):
+    fitted = []
+    real = language_id.fit_choice
+    monkeypatch.setattr(language_id, "fit_choice", lambda x, labels: fitted.append(len(x)) or real(x, labels))
+    monkeypatch.setattr(language_id, "SAMPLE", 50)
+    copies = spark.range(20_000).select(F.lit("the same words over again").alias("text"), F.lit("en").alias("lang"))
+    german = spark.range(400).select(F.concat(F.lit("der gute tag "), F.col("id").cast("string")).alias("text"), F.lit("de").alias("lang"))
+    french = spark.createDataFrame([("une chose très belle", "fr")], "text string, lang string")
+    model = language_id.train(copies.union(german).union(french))
+    assert fitted[0] == 1 + 50 + 1
+    asked = spark.createDataFrame([("the same words",), ("der tag",), ("très belle chose",)], "text string")
+    assert [r.lang_pred for r in language_id.predict(asked, model).collect()] == ["en", "de", "fr"]
+
+
 def test_swapping_a_group_hardly_moves_toxicity(spark, monkeypatch):
     rng = random.Random(3)
     row = lambda toxic, group: (" ".join([*rng.choices(["we", "saw", "some", "there", "today"], k=6), group, "insulting" if toxic else "walking"]), toxic)
