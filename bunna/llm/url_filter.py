@@ -9,6 +9,8 @@ A template is rejected when the smoothed share of blocked examples under it is h
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,13 +25,11 @@ RULES = [
     ("block", "example.com", "/de/"),
     ("allow", "org", "/fr/"),
 ]
-#: Path segments that templates tell apart; the rest of a path is one last segment.
-LEVELS = 4
 #: Children from which a node is checked for ids, and URLs for each below which they are ids.
 MANY_CHILDREN, RARE = 20, 5
 #: Labelled URLs a branch needs to be compared with its node, and the deviation that keeps it apart.
 LEAST_LABELS, DEVIATION = 10, 3.0
-#: Examples that the overall share of blocked URLs counts as, and the purity from which a template is rejected.
+#: Examples that the share of blocked URLs in the node above counts as, and the purity from which a template is rejected.
 PRIOR_WEIGHT, REJECTED = 5.0, 0.8
 
 
@@ -60,41 +60,69 @@ def fitting_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
 
 
 def segments(path: Column) -> Column:
-    """The first segments of a path, ids and numbers as ``*``, deeper ones joined to one ``**``."""
+    """The segments of a path, with ``*`` for ids and numbers."""
     parts = F.filter(F.split(path, "/"), lambda s: s != "")
-    shaped = F.transform(F.slice(parts, 1, LEVELS), lambda s: F.when(s.rlike(r"^(?=.*[0-9])[0-9a-fA-F_-]+(\.\w{1,5})?$|.{40}"), "*").otherwise(s))
-    return F.when(F.size(parts) > LEVELS, F.concat(shaped, F.array(F.lit("**")))).otherwise(shaped)
+    return F.transform(parts, lambda s: F.when(s.rlike(r"^(?=.*[0-9])[0-9a-fA-F_-]+(\.\w{1,5})?$|.{40}"), "*").otherwise(s))
 
 
 def templates(shapes: DataFrame) -> DataFrame:
     """(host, shape, template, purity) from (host, shape, n, labelled, blocked), one row for each host and shape.
 
-    Each level reads the rows of the one before several times, so they are checkpointed.
+    A level takes a few jobs over the shapes that still share their node with others; a shape alone in its node
+    is done, so one very long path adds no levels.  Levels are checkpointed, as the next one reads them several times.
     """
     ensure_checkpoint_dir(shapes.sparkSession)
-    rows = shapes.withColumn("template", F.lit("")).checkpoint()
+    rest = shapes.withColumn("template", F.array().cast("array<string>")).checkpoint()
+    finished = []
     share = lambda b, n: F.when(n > 0, b / n).otherwise(0.0)
-    for level in range(1, LEVELS + 2):
+    level = 0
+    while not rest.isEmpty():
+        level += 1
         part = F.coalesce(F.get("shape", F.lit(level - 1)), F.lit(""))
-        branches = rows.withColumn("part", part).groupBy("host", "template", "part").agg(
-            *(F.sum(c).alias(c) for c in ("n", "labelled", "blocked")))
-        nodes = branches.where("part != ''").groupBy("host", "template").agg(
-            F.count("*").alias("children"), F.sum("n").alias("node_n"),
-            F.sum("labelled").alias("node_labelled"), F.sum("blocked").alias("node_blocked"))
+        branches = rest.withColumn("part", part).groupBy("host", "template", "part").agg(
+            F.count("*").alias("shapes"), *(F.sum(c).alias(c) for c in ("n", "labelled", "blocked")))
+        child = F.col("part") != ""
+        below = lambda c: F.coalesce(F.sum(F.when(child, F.col(c))), F.lit(0)).alias(f"node_{c}")
+        nodes = branches.groupBy("host", "template").agg(
+            F.count_if(child).alias("children"), F.sum("shapes").alias("node_shapes"), below("n"), below("labelled"), below("blocked"))
         p = share(F.col("node_blocked"), F.col("node_labelled"))
         spread = F.sqrt(F.greatest(p * (1 - p), F.lit(0.01)) / F.greatest("labelled", F.lit(1)))
         ids = (F.col("children") >= MANY_CHILDREN) & (F.col("node_n") < RARE * F.col("children"))
         alike = ((F.col("labelled") >= LEAST_LABELS) & (F.col("node_labelled") > F.col("labelled"))
                  & (F.abs(share(F.col("blocked"), F.col("labelled")) - p) < DEVIATION * spread))
-        named = branches.join(nodes, ["host", "template"], "left").select(
-            "host", "template", "part",
-            F.when(F.col("part") == "", "").when(ids | alike, "/*").otherwise(F.concat(F.lit("/"), "part")).alias("step"))
-        rows = (rows.withColumn("part", part).join(named, ["host", "template", "part"])
-                .withColumn("template", F.concat("template", "step")).drop("part", "step").checkpoint())
-    overall = rows.agg((F.coalesce(F.sum("blocked"), F.lit(0)) / F.greatest(F.sum("labelled"), F.lit(1))).alias("overall"))
-    purity = rows.groupBy("host", "template").agg(F.sum("blocked").alias("blocked"), F.sum("labelled").alias("labelled")).join(
-        F.broadcast(overall)).select("host", "template", ((F.col("blocked") + PRIOR_WEIGHT * F.col("overall")) / (F.col("labelled") + PRIOR_WEIGHT)).alias("purity"))
-    return rows.select("host", "shape", "template").join(purity, ["host", "template"])
+        named = branches.join(nodes, ["host", "template"]).select(
+            "host", "template", "part", F.when(ids | alike, "*").otherwise(F.col("part")).alias("step"),
+            ((F.col("part") == "") | (F.col("node_shapes") == 1)).alias("done"))
+        steps = F.when(F.col("done"), F.slice("shape", level, F.greatest(F.size("shape"), F.lit(1)))).otherwise(F.array("step"))
+        rows = (rest.withColumn("part", part).join(named, ["host", "template", "part"])
+                .withColumn("template", F.concat("template", steps)).drop("part", "step").checkpoint())
+        finished.append(rows.where("done").drop("done"))
+        rest = rows.where("NOT done").drop("done")
+    rows = reduce(DataFrame.union, finished, rest)
+    return rows.select("host", "shape", "template").join(purities(rows), ["host", "template"]).withColumn(
+        "template", F.when(F.size("template") > 0, F.concat(F.lit("/"), F.array_join("template", "/"))).otherwise(""))
+
+
+def ancestors(host: Column, template: Column) -> Column:
+    """Names of the nodes above a template and of its own, from the top domain down."""
+    labels = F.when(host.rlike(r"^[0-9.:]+$|^\["), F.array(host)).otherwise(F.split(host, r"\."))  # an address has no domains
+    count = F.size(labels)
+    domains = F.transform(F.sequence(F.lit(1), count), lambda k: F.array_join(F.slice(labels, count - k + 1, k), "."))
+    paths = F.transform(F.sequence(F.lit(0), F.size(template)), lambda k: F.concat(host, F.lit("/"), F.array_join(F.slice(template, 1, k), "/")))
+    return F.concat(domains, paths)
+
+
+def purities(rows: DataFrame) -> DataFrame:
+    """(host, template, purity): share of blocked examples, smoothed from the top domain down to the template."""
+    own = rows.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
+    placed = own.select("host", "template", "labelled", "blocked", F.posexplode(ancestors(F.col("host"), F.col("template"))).alias("depth", "node"))
+    known = placed.where("labelled > 0").groupBy("node").agg(F.sum("labelled").alias("labelled"), F.sum("blocked").alias("blocked"))
+    above = placed.select("host", "template", "depth", "node").join(known, "node").groupBy("host", "template").agg(
+        F.sort_array(F.collect_list(F.struct("depth", "labelled", "blocked"))).alias("above"))
+    overall = own.agg((F.coalesce(F.sum("blocked"), F.lit(0)) / F.greatest(F.sum("labelled"), F.lit(1))).alias("overall"))
+    smoothed = F.aggregate("above", F.col("overall"), lambda p, x: (x["blocked"] + PRIOR_WEIGHT * p) / (x["labelled"] + PRIOR_WEIGHT))
+    return own.select("host", "template").join(above, ["host", "template"], "left").join(F.broadcast(overall)).select(
+        "host", "template", F.coalesce(smoothed, "overall").alias("purity"))
 
 
 def judge(pages: DataFrame, rules: list[tuple[str, str, str]] = RULES, url: str = "url") -> DataFrame:

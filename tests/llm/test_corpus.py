@@ -140,6 +140,65 @@ def test_urls_follow_rules_and_then_similar_urls(spark):
     assert all(r.verdict == ("block" if r.path.startswith("/ads/") else "allow") for r in rows)
 
 
+def test_url_tree_equals_brute_force(spark):
+    rng = random.Random(21)
+    hosts = ["a.shop.com", "b.shop.com", "shop.com", "news.org", "10.0.0.1", ""]
+    shapes = {(rng.choice(hosts), tuple(rng.choices(["x", "y", "z", "*"], k=rng.randint(0, 7)))) for _ in range(150)}
+    shapes |= {("news.org", ("tag", f"t{'abcdefghijklmnopqrstuvwxyz'[i]}", "new")) for i in range(26)} | {("far.net", tuple("abc" * 200))}
+    rows = []
+    for host, shape in sorted(shapes):
+        n = rng.randint(1, 40) if "tag" not in shape else 1
+        labelled = rng.choice([0, 0, n]) if host != "news.org" else 0
+        rows.append((host, list(shape), n, labelled, labelled if shape[:1] == ("x",) else rng.randint(0, labelled)))
+
+    named = {}
+
+    def grow(host, group, template):
+        """Name the templates of ``group``, rows that agree on all segments so far."""
+        level = len(template)
+        branches = {}
+        for r in group:
+            branches.setdefault(r[1][level] if len(r[1]) > level else "", []).append(r)
+        children = {part: g for part, g in branches.items() if part}
+        total = lambda g, k: sum(r[k] for r in g)
+        node = [r for g in children.values() for r in g]
+        p = total(node, 4) / max(total(node, 3), 1)
+        many = len(children) >= url_filter.MANY_CHILDREN and total(node, 2) < url_filter.RARE * len(children)
+        merged = {}
+        for part, g in branches.items():
+            n = total(g, 3)
+            alike = n >= url_filter.LEAST_LABELS and total(node, 3) > n and (
+                abs(total(g, 4) / n - p) < url_filter.DEVIATION * (max(p * (1 - p), 0.01) / n) ** 0.5)
+            merged.setdefault("*" if part and (many or alike) else part, []).extend(g)
+        for part, g in merged.items():
+            if part == "":
+                named.update({(host, tuple(r[1])): template for r in g})
+            else:
+                grow(host, g, [*template, part])
+
+    for host in {r[0] for r in rows}:
+        grow(host, [r for r in rows if r[0] == host], [])
+
+    def purity(host, template):
+        in_domain = lambda d: lambda r: r[0] == d or r[0].endswith("." + d)
+        labels = [host] if host == "10.0.0.1" else host.split(".")
+        nodes = [in_domain(".".join(labels[k:])) for k in reversed(range(len(labels)))]
+        nodes += [lambda r, k=k: r[0] == host and named[r[0], tuple(r[1])][:k] == template[:k] for k in range(len(template) + 1)]
+        p = sum(r[4] for r in rows) / sum(r[3] for r in rows)
+        for inside in nodes:
+            own = [r for r in rows if inside(r)]
+            p = (sum(r[4] for r in own) + url_filter.PRIOR_WEIGHT * p) / (sum(r[3] for r in own) + url_filter.PRIOR_WEIGHT)
+        return p
+
+    found = url_filter.templates(spark.createDataFrame(rows, "host string, shape array<string>, n long, labelled long, blocked long")).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        template = named[r.host, tuple(r.shape)]
+        assert r.template == "".join("/" + s for s in template)
+        if len(template) < 100:
+            assert r.purity == pytest.approx(purity(r.host, template)), r
+
+
 def test_classifier_keeps_text_like_the_trusted(spark):
     rng = random.Random(12)
     usual, strange = passage(rng, 40), passage(rng, 4000)
