@@ -18,22 +18,51 @@ from bunna.llm.rows import passed_through
 from bunna.llm.words import ngram_hashes, pieces, word_spans, word_hashes
 from bunna.sources.tables import read_table
 
-#: Licence and a text that declares it: short statements, then the usual notices.
-LICENSES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("MIT", "Released under the MIT License."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
-                   "compliance with the License. You may obtain a copy of the License at"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files (the \"Software\"), to deal in the Software without restriction"),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                "Public License as published by the Free Software Foundation, either version 3 of the License"),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-            "the following conditions are met"),
+#: Short name, name and versions of the GNU licences.
+GNU = [("GPL", "General", ["2", "3"]), ("LGPL", "Lesser General", ["2.1", "3"]), ("AGPL", "Affero General", ["3"])]
+#: Conditions of the Creative Commons licences, short and long.
+CREATIVE_COMMONS = [
+    ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
 ]
+#: The conditions that the BSD licences have in common.
+BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+       "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+       "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+       "in the documentation and/or other materials provided with the distribution.")
+
+
+def license_notices() -> list[tuple[str, str]]:
+    """Licence and a text that declares it, for each version and each relative: short statements and the usual notices."""
+    notices = [
+        ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+        ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+                       "compliance with the License. You may obtain a copy of the License at"),
+        ("MIT", "Released under the MIT License."),
+        ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+                "documentation files (the \"Software\"), to deal in the Software without restriction"),
+        ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+                "provided that the above copyright notice and this permission notice appear in all copies."),
+        ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+                    "distributed with this file, You can obtain one at"),
+        ("BSD-2-Clause", BSD),
+        ("BSD-3-Clause", f"{BSD} Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+                         "products derived from this software without specific prior written permission."),
+    ]
+    for short, name, versions in GNU:
+        for version in versions:
+            license = f"{short}-{version}" + ("" if "." in version else ".0")
+            notices += [
+                (license, f"This work is licensed under the GNU {name} Public License, version {version}."),
+                (license, f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} "
+                          f"Public License as published by the Free Software Foundation, either version {version} of the License"),
+            ]
+    for short, name in CREATIVE_COMMONS:
+        notices += [(f"CC-{short}-4.0", f"Licensed under CC {short} 4.0."),
+                    (f"CC-{short}-4.0", f"This work is licensed under a Creative Commons {name} 4.0 International License.")]
+    return notices
+
+
 SEQUENCE_WORDS, WINDOW = 3, 3
 #: How far a passage's words may shift against the licence text.
 BAND = 8
@@ -66,13 +95,16 @@ def index(licenses: list[tuple[str, str]]) -> tuple[np.ndarray, np.ndarray, np.n
     return np.array(hashes, np.uint64), np.array(numbers), np.array(places), texts
 
 
-def scan(docs: DataFrame, licenses: list[tuple[str, str]] = LICENSES, text: str = "text") -> DataFrame:
+def scan(docs: DataFrame, licenses: list[tuple[str, str]] | None = None, text: str = "text") -> DataFrame:
     """One row for each licence text found, in place of the text column.
 
+    ``licenses`` holds pairs of a licence and a text of it, whole licences or notices; by default ``license_notices()``.
     Adds ``license``, ``coverage`` (share of the perfect alignment score), ``start`` and ``end`` (characters) and
-    ``passage``.  Of overlapping finds the longest match counts.  Null and empty
+    ``passage``.  Of overlapping finds the one with
+    the best alignment counts, which tells versions and relatives apart.  Null and empty
     texts have none.  Other columns pass through.
     """
+    licenses = license_notices() if licenses is None else licenses
     keep = passed_through(docs, text, FINDS)
     docs = docs.select(text, *(F.col(f"`{f.name}`") for f in keep))
     hashes, numbers, places, texts = index(licenses)

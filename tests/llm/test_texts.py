@@ -114,6 +114,21 @@ def test_word_model_is_a_distribution_and_equals_brute_force(spark, docs):
         assert r.score == pytest.approx(sum(math.log10(p(w, v)) for v, w in zip([None, *t], t)), rel=1e-4)
 
 
+def test_versions_and_relatives_of_licences_are_told_apart(spark):
+    notices = license_scan.license_notices()
+    later = ", or (at your option) any later version. See the file COPYING."
+    gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}Public License as published by the Free Software Foundation; either version {} of the License" + later
+    asked = [(license, f"File one. {text} and more words") for license, text in notices] + [
+        ("GPL-2.0", gnu.format("program", "General ", "2")), ("GPL-3.0", gnu.format("program", "General ", "3")),
+        ("AGPL-3.0", gnu.format("program", "Affero General ", "3")), ("LGPL-2.1", gnu.format("library", "Lesser General ", "2.1")),
+        ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.\nIf a copy of the MPL was not distributed "
+                    "with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.")]
+    found = {}
+    for r in license_scan.scan(spark.createDataFrame([(i, t) for i, (_, t) in enumerate(asked)], "doc_id long, text string")).collect():
+        found.setdefault(r.doc_id, []).append(r.license)
+    assert {i: found.get(i) for i in range(len(asked))} == {i: [license] for i, (license, _) in enumerate(asked)}
+
+
 def test_licences_are_found_whole_and_edited(spark):
     texts = [*ODD, "é Released under the MIT License. More text", "x. Released under  the mit LICENSE", "The library is under repair; a license is not here",
              "Licensed under the well known Apache License, Version 2.0."]
