@@ -24,6 +24,7 @@ from bunna.streaming.common import (
     file_stream,
     read_batches,
     run_to_completion,
+    spread,
     write_batch,
 )
 
@@ -66,7 +67,7 @@ class LineChecks:
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        typed = usable_lines(parse_lines(batch, self.warehouses)).select(*TYPED_COLUMNS, "ingested_at")
+        typed = usable_lines(parse_lines(spread(batch), self.warehouses)).select(*TYPED_COLUMNS, "ingested_at")
         typed = typed.checkpoint()
         state_dir = f"{self.root}/max_trade_date"
         flagged = flag_late(typed, _max_before(spark, state_dir, batch_id))
