@@ -9,6 +9,8 @@ import tempfile
 from pyspark.sql import functions as F
 
 from bunna.operators.cleaning import build_silver_frame
+from bunna.streaming import lines as line_jobs
+from bunna.streaming import silver as silver_jobs
 from bunna.streaming.lines import LineChecks
 from bunna.streaming.silver import SilverStream
 from compare import _key, _norm
@@ -93,3 +95,18 @@ def test_restart_resumes_without_repeats(spark):
     assert ("S", dt.date(2018, 4, 5)) not in daily
     # The re-issued line comes from another file, so both lines of that day count.
     assert daily[("S", dt.date(2018, 4, 2))]["n_lines"] == 2
+
+
+def test_lines_of_one_file_are_parsed_by_all_slots(spark, monkeypatch):
+    wh = spark.createDataFrame([("JM", "Jimma Kersa")], "code string, name string")
+    batch = spark.createDataFrame(_lines(), LINE_COLS).coalesce(1)
+    for module, job in ((line_jobs, LineChecks), (silver_jobs, SilverStream)):
+        parse, tasks = module.parse_lines, []
+
+        def recorded(lines, warehouses):
+            tasks.append(lines.rdd.getNumPartitions())
+            return parse(lines, warehouses)
+
+        monkeypatch.setattr(module, "parse_lines", recorded)
+        job(spark, wh, tempfile.mkdtemp(prefix="run-", dir="/tmp")).handle(batch, 0)
+        assert tasks == [spark.sparkContext.defaultParallelism]
