@@ -14,6 +14,7 @@ from bunna.streaming.common import (
     file_stream,
     read_batches,
     run_to_completion,
+    spread,
     write_batch,
 )
 
@@ -46,7 +47,7 @@ class LandingStream:
         self.root = root.rstrip("/")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        scan = scan_landing(batch).checkpoint()
+        scan = scan_landing(spread(batch)).checkpoint()
         write_batch(bronze_lines(scan), f"{self.root}/bronze", batch_id)
         write_batch(rejects(scan), f"{self.root}/rejects", batch_id)
 
