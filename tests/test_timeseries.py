@@ -129,3 +129,10 @@ def test_exponential_statistics_match_pandas_on_real_rows(spark, sf001):
             assert np.allclose(got_std[two_before], exp_std[two_before], rtol=1e-6, atol=1e-6), symbol
         checked += 1
     assert checked > 0
+
+
+def test_features_move_trades_and_not_calendar_days(spark):
+    """A symbol's quiet days are worked out after the one shuffle, inside its own task."""
+    trades = spark.createDataFrame(SERIES, SCHEMA)
+    plan = feature_frame(trades)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Generate" not in plan and "Window" not in plan
