@@ -26,8 +26,8 @@ from bunna.llm.words import pieces, word_hashes, word_spans
 from bunna.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
-#: Bytes of text that are encoded together.
-BLOCK_BYTES = 16 << 20
+#: Bytes of text that are encoded together, which bounds the memory of a task.
+BLOCK_BYTES = 4 << 20
 #: Bytes up to which a word is merged by scanning its ranks; longer ones keep a heap.
 SHORT = 64
 ID_BITS = 20

@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 
 from bunna.llm import bpe, license_scan, lm_scoring, quality_rules
 from bunna.llm.hashtable import shared_folder
-from bunna.llm.words import word_hashes
+from bunna.llm.words import pieces, word_hashes
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 ODD = [None, "", " \n\t", "one", "\u00a0", "É é\u2003x", "a" * 5000, "the cat sat\x1fon the\x0bmat 😀", "x " * 3000]
@@ -89,6 +90,18 @@ def test_tokens_equal_the_tokenizer_library(spark):
         assert r.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_encoding_large_batches_takes_bounded_memory():
+    """Encoding a batch takes memory for one block of its texts, not for all of them."""
+    codec = bpe.load()
+    texts = pa.array([" ".join(f"word{i % 997}" for i in range(n, n + 10_000)) for n in range(200)])
+    tracemalloc.start()
+    for _, part in pieces(texts, bpe.BLOCK_BYTES):
+        codec.encode(part)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert texts.nbytes > 15 << 20 and peak < 4 * texts.nbytes
+
+
 def test_word_model_is_a_distribution_and_equals_brute_force(spark, docs):
     model = lm_scoring.train(docs.select("text"), shared_folder(spark, "test_model"))
     tokens = lambda t: [w.translate({c: c + 32 for c in range(65, 91)}) for w in WORD.findall(t or "")] + [None]
