@@ -128,3 +128,10 @@ def test_text_categories_are_drawn_as_they_are(spark):
     dims = [{"param": "selection", "kind": "categorical", "choices": ["cyclic", "random"]}, {"param": "size", "kind": "categorical", "choices": ["1", "2.5"]}]
     rows = search_candidates_frame(spark.createDataFrame([("S",)], "symbol string"), dims, n=40).collect()
     assert {r.selection for r in rows} == {"cyclic", "random"} and {r.size for r in rows} == {1.0, 2.5}
+
+
+def test_lines_are_sorted_only_after_the_shuffle(spark):
+    """A sort of all lines of a file would spill, and hardly merge any."""
+    plan = _silver(spark, [_line(1, "2010", "JM")])._jdf.queryExecution().executedPlan().toString()
+    after, before = plan.split("Exchange hashpartitioning(symbol", 1)
+    assert "SortAggregate" in after and "SortAggregate" not in before
