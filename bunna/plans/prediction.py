@@ -18,7 +18,7 @@ from bunna.operators.asof import asof_join
 from bunna.operators.models import predict_column
 from bunna.operators.timeseries import FEATURE_NAMES, all_features_present, coming_day_features
 from bunna.plans.common import silver
-from bunna.plans.features import HISTORY_END, features_frame, modelled_symbols, restrict_history
+from bunna.plans.features import HISTORY_END, features_from_silver, modelled_symbols, restrict_history
 from bunna.plans.models import (
     elastic_net_fixed_params,
     shared_modelled_features,
@@ -66,8 +66,9 @@ def request_features_asof(spark: SparkSession, data_dir: str, features: DataFram
 
     ``features`` may pass stored feature rows; else they are computed from the report lines.
     """
-    features = features_frame(spark, data_dir) if features is None else features
     requests = tables.prediction_requests(spark, data_dir).select("request_id", "symbol", parse_request_date("target_date").alias("target_day"))
+    if features is None:
+        features = features_from_silver(silver(spark, data_dir), asked=requests.select("symbol", F.col("target_day").alias("day")))
     found = asof_join(requests, features, "symbol", "target_day", "trade_date", "row")
     values = F.create_map(*(x for c in FEATURE_NAMES for x in (F.lit(c), F.col(f"row.{c}"))))
     return found.select(

@@ -136,3 +136,14 @@ def test_features_move_trades_and_not_calendar_days(spark):
     trades = spark.createDataFrame(SERIES, SCHEMA)
     plan = feature_frame(trades)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Generate" not in plan and "Window" not in plan
+
+
+def test_asked_days_keep_only_the_rows_they_look_up(spark):
+    """Each asked day finds the symbol's latest row up to it, with the values of the whole calendar."""
+    trades = spark.createDataFrame(SERIES, SCHEMA)
+    rows = {r.trade_date: r for r in feature_frame(trades).collect()}
+    first, last = min(rows), max(rows)
+    days = [first - dt.timedelta(1), first, first + dt.timedelta(2), last, last + dt.timedelta(9), None]
+    asked = spark.createDataFrame([("S", d) for d in days] + [("other", last), (None, last)], "symbol string, day date")
+    found = feature_frame(trades, asked=asked).collect()
+    assert sorted(found, key=lambda r: r.trade_date) == [rows[d] for d in sorted({first, first + dt.timedelta(2), last})]
