@@ -26,3 +26,19 @@ def test_stages_start_from_the_stage_before(spark, tiny, tmp_path):
     assert Counter(r.status for r in answers.collect()) == Counter(r.status for r in prediction.predict_mid_price(spark, tiny).collect())
     backtest = models.model_backtest_april(spark, data, store).collect()
     assert {r.symbol for r in backtest} == {r.symbol for r in models.model_backtest_april(spark, tiny).collect()}
+
+
+def test_a_store_of_many_symbols_has_few_folders(spark, tmp_path):
+    names = [f"S{i}" for i in range(100)]
+    row = lambda s, price: (dt.date(2018, 1, 2), price, *([0.0] * 20), s)
+    out, labelled = f"{tmp_path}/features", f"{tmp_path}/labelled"
+    write = lambda rows, *symbols: features.write_features(spark.createDataFrame(rows, features.FEATURE_SCHEMA), out, labelled, *symbols)
+    prices = lambda path: {r.symbol: r.mid_price for r in features.read_features(spark, path).collect()}
+    write([row(s, 1.0) for s in names])
+    assert len(list(tmp_path.glob("features/symbol*"))) <= features.SYMBOL_GROUPS
+
+    write([row("S1", 2.0), row("new", None)], spark.createDataFrame([("S1",), ("S2",), ("new",)], "symbol string"))
+    now = dict.fromkeys(names, 1.0) | {"S1": 2.0}
+    del now["S2"]  # processed, and without rows now
+    assert prices(labelled) == now
+    assert prices(out) == now | {"new": None}
