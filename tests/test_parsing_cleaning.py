@@ -67,6 +67,14 @@ def _silver(spark, lines, warehouses=(("JM", "Jimma Kersa"),)):
     return build_silver_frame(df, wh)
 
 
+def test_winners_do_not_depend_on_the_number_of_tasks(spark):
+    lines = [_line(i, str(2000 + i % 7), "JM", symbol=f"S{i % 5}") for i in range(40)]
+    df, wh = spark.createDataFrame(lines, LINE_COLS), spark.createDataFrame([("JM", "Jimma Kersa")], "code string, name string")
+    dealt = build_silver_frame(df, wh, 13)
+    assert dealt.rdd.getNumPartitions() == 13
+    assert sorted(dealt.collect()) == sorted(build_silver_frame(df, wh).collect())
+
+
 def test_winner_highest_year_then_code(spark):
     lines = [_line(1, "2009", "JM"), _line(2, "2010", "BG"), _line(3, "2010", "HW"), _line(4, "2010", "HW")]
     rows = _silver(spark, lines).collect()
